@@ -37,11 +37,15 @@ def in_folder(key: Column, folder: str) -> Column:
     return F.startswith(key, F.lit(folder + "/"))
 
 
-def arrivals(recs: DataFrame, bucket: str = "landing-zone-a", folder: str = "incoming") -> DataFrame:
-    """Objects created in one bucket folder, one row per (bucket, key, sequencer)."""
-    created = recs.filter(
+def created_in_folder(recs: DataFrame, bucket: str, folder: str) -> DataFrame:
+    """Records of objects created under ``folder/`` of one bucket."""
+    return recs.filter(
         (F.col("event") == "object_created") & (F.col("bucket") == bucket)
         & in_folder(F.col("key"), folder))
+
+
+def arrival_rows(created: DataFrame, folder: str) -> DataFrame:
+    """One row per (bucket, key, sequencer): the earliest delivery's size and time."""
     g = created.groupBy("bucket", F.col("key").alias("path"), "sequencer").agg(
         F.min_by(F.struct("size", "time"), "event_id").alias("_r"),
         F.min("event_id").alias("first_event_id"))
@@ -52,6 +56,11 @@ def arrivals(recs: DataFrame, bucket: str = "landing-zone-a", folder: str = "inc
         "first_event_id")
 
 
+def arrivals(recs: DataFrame, bucket: str = "landing-zone-a", folder: str = "incoming") -> DataFrame:
+    """Objects created in one bucket folder, one row per (bucket, key, sequencer)."""
+    return arrival_rows(created_in_folder(recs, bucket, folder), folder)
+
+
 def sequencer_order(seq: Column) -> list[Column]:
     """Descending order of hex sequencers as numbers: longer (after leading
     zeros) is greater, then text order of lower-case digits."""

@@ -6,11 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the JSON handling relies on: the last of two equal keys wins, and
-# every date and hour is computed in UTC.
+# Settings keyflow relies on: the last of two equal JSON keys wins, every
+# date and hour is computed in UTC, and an overwrite of a table partition
+# replaces only the partitions written (how keyed tables take a batch).
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -47,3 +49,9 @@ def job_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
