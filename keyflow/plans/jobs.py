@@ -319,3 +319,31 @@ def api_source(spark: SparkSession, base: str, url: str = "http://localhost/api/
     final = dedupe(read_responses(spark, base, RESPONSES_FILE))
     requests = saved_requests(final).repartition(spark.sparkContext.defaultParallelism)
     return fetch_profiles(requests, url, transport or replay_transport(), backoff=0.0)
+
+
+# ---- audits ----------------------------------------------------------------
+
+def read_batch_reads(spark: SparkSession, reads_path: str) -> DataFrame:
+    """Per batch label, how many input rows each position had (as recorded
+    by a consumer started with ``reads_path``)."""
+    return spark.read.parquet(reads_path).select(
+        F.col("commit").alias(T.COMMIT), "topic", "partition", "offset", "rows")
+
+
+def exactly_once_audit(topic: DataFrame, reads: DataFrame, committed: DataFrame,
+                       table: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per topic position: input rows landed there, input rows read by
+    committed batches, and whether the final table equals ``expected``.
+
+    A batch replayed after a failure overwrites its reads under its own
+    label, so only the last attempt of each committed batch counts.
+    """
+    position = ["topic", "partition", "offset"]
+    landed = topic.groupBy(*position).agg(F.count(F.lit(1)).cast("int").alias("landed_copies"))
+    done = (reads.join(committed, T.COMMIT, "left_semi").groupBy(*position)
+            .agg(F.sum("rows").cast("int").alias("batches_committed")))
+    matches = table.exceptAll(expected).unionByName(expected.exceptAll(table)).isEmpty()
+    return landed.join(done, position, "left").select(
+        *position, "landed_copies",
+        F.coalesce("batches_committed", F.lit(0)).alias("batches_committed"),
+        F.lit(matches).alias("table_matches"))
