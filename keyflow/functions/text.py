@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType
 
 # Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
 _BLANK = r"^\s*\z"
@@ -35,7 +36,7 @@ def n_bytes(value: Column) -> Column:
     return F.octet_length(value)
 
 
-@pandas_udf("int")
+@pandas_udf(IntegerType())
 def _first_bad_byte(values: pd.Series) -> pd.Series:
     def position(b):
         if b is None:
