@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.ordered import hour_bucket, last_non_null
 from keyflow.operators.users import ranked_top
 
 
@@ -38,26 +39,32 @@ def key_lookup(requests: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def key_lookup_as_of(requests: DataFrame, items: DataFrame) -> DataFrame:
-    """Each keyed request with the item version current at its request time.
-
-    Versions become intervals [updated_at, next updated_at); a request joins
-    its key's interval that holds its time, so each request meets at most
-    one version and no request-by-version pairs are formed.
+    """Each keyed request with the item version current at its request time:
+    the version with the greatest ``updated_at`` not after ``requested_at``.
+
+    Requests and versions are merged into one time line per key and each
+    request takes the last version before it. The line is windowed per
+    (key, hour), with the last version of earlier hours carried over, so a
+    hot key is spread over many tasks and no request meets more than one
+    version.
     """
     versions = items.groupBy("pk", "updated_at").agg(F.first("name").alias("name"))
-    w = Window.partitionBy("pk").orderBy("updated_at")
-    spans = versions.select(
-        F.col("pk").alias("_pk"), "name", "updated_at",
-        F.lead("updated_at").over(w).alias("_until"))
     req = requests.filter(F.col("pk").isNotNull())
-    cond = (
-        (req.pk == spans._pk)
-        & (spans.updated_at <= req.requested_at)
-        & (spans._until.isNull() | (req.requested_at < spans._until))
-    )
-    j = req.join(spans, cond, "left")
-    return j.select("request_id", "pk", "requested_at",
-                    F.col("_pk").isNotNull().alias("found"), "name", "updated_at")
+    line = versions.select(
+        "pk", F.col("updated_at").alias("_t"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("bigint").alias("request_id"),
+        F.lit(None).cast("timestamp").alias("requested_at"),
+        F.struct("name", "updated_at").alias("_version"),
+    ).unionByName(req.select(
+        "pk", F.col("requested_at").alias("_t"), F.lit(1).alias("_kind"),
+        "request_id", "requested_at",
+        F.lit(None).cast("struct<name:string,updated_at:timestamp>").alias("_version"),
+    ))
+    found = last_non_null(line, ["pk"], ["_t", "_kind"], "_version",
+                          hour_bucket(F.col("_t")), "_current")
+    return found.filter(F.col("_kind") == 1).select(
+        "request_id", "pk", "requested_at", F.col("_current").isNotNull().alias("found"),
+        F.col("_current.name").alias("name"), F.col("_current.updated_at").alias("updated_at"))
 
 
 def hot_keys(requests: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:

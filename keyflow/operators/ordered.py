@@ -97,6 +97,27 @@ def running_max_before(
         *df.columns, F.greatest(F.col("_within"), F.col("_before")).alias(out))
 
 
+def last_non_null(
+    df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, out: str
+) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` among rows up to and
+    including this one (an as-of lookup when ``value`` is set only on the
+    rows that carry a version)."""
+    d = df.withColumn(BUCKET, bucket)
+    part = keys + [BUCKET]
+    w = Window.partitionBy(*part).orderBy(*_order(order, False)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_within", F.last(value, ignorenulls=True).over(w))
+    # Every (key, bucket) gets a row, so buckets without a value still
+    # receive the carry; max_by skips rows whose ordering struct is NULL.
+    ends = d.groupBy(*part).agg(F.max_by(
+        value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_bl"))
+    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*part, F.last("_bl", ignorenulls=True).over(wb).alias("_before"))
+    return d.join(carry, part, "left").select(
+        *df.columns, F.coalesce(F.col("_within"), F.col("_before")).alias(out))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The first row per key in ``order``.
 

@@ -10,7 +10,9 @@ from keyflow.functions.text import first_bad_byte, n_bytes, valid_utf8
 from keyflow.operators.ordered import offset_bucket, running_max_before
 from keyflow.schemas import REQUIRED_LEAVES
 
-DAY = F.to_date("fetched_at")
+def fetch_day() -> Column:
+    """UTC date of the fetch time."""
+    return F.to_date("fetched_at")
 
 
 def parse_report(classified: DataFrame) -> DataFrame:
@@ -45,13 +47,13 @@ def dedupe(responses: DataFrame) -> DataFrame:
 
 def reject_counts(classified: DataFrame) -> DataFrame:
     outcome = F.coalesce(F.col("reject_reason"), F.lit("accepted"))
-    return classified.groupBy("source", DAY.alias("day"), outcome.alias("outcome")).agg(
+    return classified.groupBy("source", fetch_day().alias("day"), outcome.alias("outcome")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("seq").alias("distinct_seqs"))
 
 
 def quality_report(classified: DataFrame) -> DataFrame:
     status = F.col("status")
-    g = classified.groupBy("source", DAY.alias("day")).agg(
+    g = classified.groupBy("source", fetch_day().alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(status.isNull(), 1)).alias("no_response"),
         F.count(F.when(status.isNotNull() & (status != 200), 1)).alias("http_errors"),
@@ -165,7 +167,7 @@ def latency_percentiles(responses: DataFrame, accuracy: int = 10000) -> DataFram
     percentiles of elapsed_ms (Greenwald-Khanna sketch, rank error 1/accuracy)."""
     answered = F.col("status").isNotNull() & F.col("elapsed_ms").isNotNull()
     ms = F.when(answered, F.col("elapsed_ms"))
-    g = responses.groupBy("source", DAY.alias("day")).agg(
+    g = responses.groupBy("source", fetch_day().alias("day")).agg(
         F.count(F.when(answered, 1)).alias("answered"),
         F.count(F.when(F.col("status").isNull(), 1)).alias("timeouts"),
         F.percentile_approx(ms, [0.5, 0.95, 0.99], accuracy).alias("_p"))
