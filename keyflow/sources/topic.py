@@ -9,9 +9,10 @@ from the producer's batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.operators.ordered import offset_bucket, running_total
 from keyflow.schemas import ENVELOPE, TOPIC
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
@@ -81,11 +82,14 @@ def assign_positions(
     """
     part = F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int")
     with_part = messages.withColumn("partition", part)
-    w = Window.partitionBy("partition").orderBy(F.col(order))
+    # Dense offsets by a running count per partition in ``order``, windowed
+    # per block of ``order`` values so no single task takes a whole partition.
+    counted = running_total(with_part, ["partition"], [order], F.lit(1),
+                            offset_bucket(F.col(order)), "_n")
     base = F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_OFFSET_SHIFT)
-    return with_part.select(
+    return counted.select(
         "*",
-        (base + F.row_number().over(w) - 1).cast("bigint").alias("offset"),
+        (base + F.col("_n") - 1).cast("bigint").alias("offset"),
     ).select(
         F.lit(None).cast("binary").alias("key"),
         "value",
