@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.messages import differing_fields
+from keyflow.operators.graph import components, with_component_size
 from keyflow.operators.ordered import (
     hour_bucket,
     latest_per_key,
@@ -221,3 +222,30 @@ def approx_distinct_users_per_day(accepted: DataFrame, rsd: float = 0.01) -> Dat
     return accepted.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.approx_count_distinct("id", rsd).cast("double").alias("users_estimate"),
         F.count(F.lit(1)).alias("messages"))
+
+
+def email_key(email: Column) -> Column:
+    """Email trimmed of surrounding whitespace and lower-cased; NULL when empty."""
+    e = F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
+    return F.when(e != "", e)
+
+
+def phone_key(phone: Column, min_digits: int = 7) -> Column:
+    """The digits 0-9 of a phone number; NULL with fewer than ``min_digits``."""
+    d = F.regexp_replace(phone, "[^0-9]", "")
+    return F.when(F.length(d) >= min_digits, d)
+
+
+def identity_clusters(users: DataFrame) -> DataFrame:
+    """Ids linked, directly or through others, by a shared email or phone.
+
+    One row per id with ``cluster_id`` (the least id of its cluster) and
+    ``cluster_size``; an unlinked id is a cluster of one.
+    """
+    ids = users.select(F.col("id").alias("node")).distinct()
+    links = users.select(F.col("id").alias("node"), F.concat(F.lit("e:"), email_key(F.col("email"))).alias("value")).unionByName(
+        users.select(F.col("id").alias("node"), F.concat(F.lit("p:"), phone_key(F.col("phone"))).alias("value")))
+    labelled = components(ids, links)
+    return with_component_size(labelled).select(
+        F.col("node").alias("id"), F.col("component").alias("cluster_id"),
+        F.col("component_size").alias("cluster_size"))

@@ -188,6 +188,10 @@ def merge_messages_into_users(spark, base):
     return merged_users(spark, base)
 
 
+def identity_clusters(spark, base):
+    return U.identity_clusters(final_users(spark, base))
+
+
 def batch_upsert(spark, base):
     empty = spark.createDataFrame([], USER_TABLE)
     return U.merge(empty, accepted_topic(spark, base)).select(*STORED_FIELDS)
