@@ -246,3 +246,59 @@ def late_messages(messages: DataFrame) -> DataFrame:
     secs = (F.unix_micros("high_water") - F.unix_micros("timestamp")) / F.lit(1e6)
     return late.select("topic", "partition", "offset", "timestamp", "high_water",
                        secs.cast("double").alias("lateness_seconds"))
+
+
+def hourly_api_outcomes(classified: DataFrame) -> DataFrame:
+    """Per source and hour of fetch: requests, rejected responses, timeouts."""
+    timeout = F.col("status").isNull() & F.lower(F.col("error")).rlike("timed? ?out")
+    return classified.groupBy(
+        "source", F.date_trunc("hour", "fetched_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("rejects"),
+        F.count(F.when(timeout, 1)).alias("timeouts"))
+
+
+def hourly_quarantine(decoded: DataFrame) -> DataFrame:
+    """Per topic and hour of producer time: messages and quarantined ones."""
+    return decoded.groupBy(
+        F.concat(F.lit("topic:"), F.col("topic")).alias("source"),
+        F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejects"),
+        F.lit(0).cast("bigint").alias("timeouts"))
+
+
+def rate_spikes(hourly: DataFrame, z_limit: float = 3.0, min_events: int = 3) -> DataFrame:
+    """Flag hours whose reject or timeout rate is abnormal for their source.
+
+    The normal rate of an hour is its source's pooled rate over all other
+    hours (the hour under test is left out, so a spike does not raise its
+    own baseline). An hour is flagged when it has at least ``min_events``
+    bad outcomes and lies ``z_limit`` binomial standard deviations above
+    what the normal rate predicts for its request count.
+    """
+    metrics = hourly.select(
+        "source", "hour", "requests",
+        F.explode(F.array(
+            F.struct(F.lit("reject_rate").alias("metric"), F.col("rejects").alias("bad")),
+            F.struct(F.lit("timeout_rate").alias("metric"), F.col("timeouts").alias("bad")),
+        )).alias("m")).select("source", "hour", "requests", "m.metric", "m.bad")
+    metrics = metrics.filter(~((F.col("metric") == "timeout_rate")
+                               & F.col("source").startswith("topic:")))
+    totals = metrics.groupBy("source", "metric").agg(
+        F.sum("requests").alias("_n_all"), F.sum("bad").alias("_bad_all"))
+    j = metrics.join(totals, ["source", "metric"])
+    rest_n = F.col("_n_all") - F.col("requests")
+    base = F.when(rest_n > 0, (F.col("_bad_all") - F.col("bad")) / rest_n)
+    expected = F.col("requests") * F.col("baseline_rate")
+    sd = F.sqrt(F.col("requests") * F.col("baseline_rate") * (1 - F.col("baseline_rate")))
+    out = j.select(
+        "source", "metric", "hour", "requests", "bad",
+        (F.col("bad") / F.col("requests")).alias("rate"),
+        base.alias("baseline_rate"))
+    z = (F.when(sd > 0, (F.col("bad") - expected) / sd)
+         .when((F.col("baseline_rate") == 0) & (F.col("bad") > 0), F.lit(float("inf"))))
+    out = out.withColumn("z_score", z.cast("double"))
+    return out.withColumn(
+        "flagged",
+        F.coalesce((F.col("bad") >= min_events) & (F.col("z_score") >= z_limit), F.lit(False)))

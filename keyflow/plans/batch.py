@@ -188,6 +188,14 @@ def merge_messages_into_users(spark, base):
     return merged_users(spark, base)
 
 
+def reject_spike_detection(spark, base):
+    """Hourly reject and timeout rates of the API sources, and quarantine
+    rates of the topic, each flagged when abnormal for its source."""
+    hourly = R.hourly_api_outcomes(classified_requests(spark, base)).unionByName(
+        R.hourly_quarantine(decoded_topic(spark, base)))
+    return R.rate_spikes(hourly)
+
+
 def identity_clusters(spark, base):
     return U.identity_clusters(final_users(spark, base))
 
