@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StringType
 
 # Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
 _BLANK = r"^\s*\z"
@@ -62,3 +64,30 @@ def first_bad_byte(value: Column) -> Column:
 def decode_storage_key(key: Column) -> Column:
     """Decode a URL-encoded object key: ``+`` is a blank, ``%XX`` a byte."""
     return F.try_url_decode(key)
+
+
+# Letters that Unicode does not decompose into a base letter and marks,
+# written as their plain Latin spelling.
+PLAIN_LETTERS = {"ø": "o", "ł": "l", "đ": "d", "ð": "d", "þ": "th", "æ": "ae",
+                 "œ": "oe", "ß": "ss", "ı": "i"}
+
+
+@pandas_udf(StringType())
+def _fold_name(values: pd.Series) -> pd.Series:
+    def fold(text):
+        if text is None:
+            return None
+        lowered = text.casefold()
+        plain = "".join(PLAIN_LETTERS.get(ch, ch) for ch in lowered)
+        bare = "".join(ch for ch in unicodedata.normalize("NFKD", plain)
+                       if not unicodedata.combining(ch))
+        letters = "".join(ch for ch in bare if ch.isalpha())
+        return letters or None
+
+    return values.map(fold)
+
+
+def fold_name(name: Column) -> Column:
+    """A name reduced to its lower-case letters without accents, so that
+    case, accents, apostrophes, blanks and symbols do not tell names apart."""
+    return _fold_name(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.functions.text import fold_name
 from keyflow.operators.messages import differing_fields
 from keyflow.operators.graph import components, with_component_size
 from keyflow.operators.ordered import (
@@ -249,3 +250,57 @@ def identity_clusters(users: DataFrame) -> DataFrame:
     return with_component_size(labelled).select(
         F.col("node").alias("id"), F.col("component").alias("cluster_id"),
         F.col("component_size").alias("cluster_size"))
+
+
+# How two user rows may show the same person, each a signature whose equal
+# values link rows: the same name registered at the same instant (contact
+# details changed), names that sound alike registered at the same instant
+# (typos), or the same name with the same email or phone.
+DUPLICATE_SIGNATURES = ["name_registered", "sound_registered", "name_email", "name_phone"]
+
+
+def _signatures(users: DataFrame) -> DataFrame:
+    first, last = fold_name(F.col("first_name")), fold_name(F.col("last_name"))
+    d = users.select("id", first.alias("_f"), last.alias("_l"), "registered_date",
+                     email_key(F.col("email")).alias("_e"), phone_key(F.col("phone")).alias("_p"))
+    name = F.when(F.col("_f").isNotNull() & F.col("_l").isNotNull(),
+                  F.concat_ws(" ", "_f", "_l"))
+    sound = F.when(name.isNotNull(), F.concat_ws(" ", F.soundex("_f"), F.soundex("_l")))
+    reg = F.col("registered_date")
+    values = {
+        "name_registered": F.when(reg.isNotNull(), F.concat_ws("|", name, reg)),
+        "sound_registered": F.when(reg.isNotNull(), F.concat_ws("|", sound, reg)),
+        "name_email": F.when(F.col("_e").isNotNull(), F.concat_ws("|", name, F.col("_e"))),
+        "name_phone": F.when(F.col("_p").isNotNull(), F.concat_ws("|", name, F.col("_p"))),
+    }
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"),
+                               F.when(name.isNotNull(), v).alias("v"))
+                      for k, v in values.items()])
+    return d.select("id", F.inline(kinds)).filter(F.col("v").isNotNull()).select(
+        "id", "kind", F.concat_ws(":", "kind", "v").alias("value"))
+
+
+def near_duplicates(users: DataFrame) -> DataFrame:
+    """User rows that probably describe the same person.
+
+    Rows are grouped by the connected components of shared signatures, so
+    a group is found through any chain of matches without comparing rows
+    pairwise. Returns the rows of groups of two or more: ``group_id`` (least
+    id), ``group_size``, ``matched_on`` (the signatures this row shares with
+    another row) and the fields a reviewer compares.
+    """
+    sigs = _signatures(users).checkpoint()
+    shared = (sigs.groupBy("value").agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > 1).select("value"))
+    linking = sigs.join(shared, "value", "left_semi")
+    ids = users.select(F.col("id").alias("node")).distinct()
+    labelled = with_component_size(components(ids, linking.select(
+        F.col("id").alias("node"), "value")), "component")
+    matched = linking.groupBy(F.col("id").alias("_id")).agg(
+        F.array_sort(F.collect_set("kind")).alias("matched_on"))
+    groups = labelled.filter(F.col("component_size") > 1)
+    out = groups.join(matched, groups.node == matched._id).join(
+        users, groups.node == users.id)
+    return out.select(
+        "id", F.col("component").alias("group_id"), F.col("component_size").alias("group_size"),
+        "matched_on", "first_name", "last_name", "email", "phone", "registered_date")

@@ -196,6 +196,10 @@ def reject_spike_detection(spark, base):
     return R.rate_spikes(hourly)
 
 
+def near_duplicate_people(spark, base):
+    return U.near_duplicates(final_users(spark, base))
+
+
 def identity_clusters(spark, base):
     return U.identity_clusters(final_users(spark, base))
 
