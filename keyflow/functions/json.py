@@ -1,10 +1,12 @@
 """Exact JSON parsing and typed access to parsed values.
 
 Spark's ``try_parse_json`` stops after the first complete value and ignores
-what follows. A text is exactly one JSON value when it parses once wrapped as
-``[text]`` into a one-element array and once wrapped as ``[text,1]`` into a
-two-element array: trailing text either breaks the first parse or, when it
-starts by closing the wrapper, shortens the second array.
+what follows. A text is exactly one JSON value when ``[text,"<seal>"]``
+parses into a two-element array whose second element is the seal, the MD5
+of the text itself: the seal can only come from the appended suffix (a text
+cannot hold its own digest), so the parser must have consumed the whole text
+as one value before it. Trailing or truncated text breaks the parse or moves
+the seal. One parse per body.
 
 Duplicate keys keep their last occurrence when
 ``spark.sql.variant.allowDuplicateKeys`` is on (see ``keyflow.configure``).
@@ -25,15 +27,10 @@ def parse_exact(text: Column) -> Column:
 
     A body of ``null`` gives a variant null, which is not a SQL NULL.
     """
-    one = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",1]")))
-    whole = (
-        _get(one, "$[0]").isNotNull()
-        & _get(one, "$[1]").isNull()
-        & _get(two, "$[1]").isNotNull()
-        & _get(two, "$[2]").isNull()
-    )
-    return F.when(whole, _get(one, "$[0]"))
+    seal = F.md5(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    whole = (_get(sealed, "$[1]", "string") == seal) & _get(sealed, "$[2]").isNull()
+    return F.when(whole, _get(sealed, "$[0]"))
 
 
 def get(v: Column, path: str) -> Column:

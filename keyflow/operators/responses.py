@@ -38,9 +38,13 @@ def with_document(df: DataFrame, body: str = "body", out: str = "doc") -> DataFr
 
 
 def with_first_result(df: DataFrame, doc: str = "doc", out: str = "profile") -> DataFrame:
-    """Add ``results[0]`` when it is a JSON object, else NULL."""
+    """Add ``results[0]`` when it is a JSON object, else NULL.
+
+    Computed once per row inside a one-row generator: as a plain column it
+    would be inlined into, and re-extracted by, every field read from it.
+    """
     first = J.get(F.col(doc), "results[0]")
-    return df.withColumn(out, F.when(J.is_object(first), first))
+    return df.select("*", F.inline(F.array(F.struct(F.when(J.is_object(first), first).alias(out)))))
 
 
 def reject_reason(body: Column, doc: Column, profile: Column) -> Column:
