@@ -70,7 +70,13 @@ def as_of(created: DataFrame, accepted: DataFrame, instant) -> DataFrame:
 
 
 def change_history(accepted: DataFrame) -> DataFrame:
-    """Every version of each id with the span in which it was current."""
+    """Every version of each id with the span in which it was current.
+
+    The steps below read their input six times, so the decoded messages are
+    written once to the shared checkpoint folder instead of being decoded
+    again by each read.
+    """
+    accepted = accepted.select("id", *VERSION_ORDER, *VALUE_FIELDS).checkpoint()
     prev = previous_row(accepted, ["id"], VERSION_ORDER, VALUE_FIELDS, hour_bucket(F.col("timestamp")))
     new_version = ~F.col("has_prev")
     for f in VALUE_FIELDS:
