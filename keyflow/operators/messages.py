@@ -35,11 +35,16 @@ def decode(messages: DataFrame, fields: list[str] = STORED_FIELDS) -> DataFrame:
         "*", ok.alias("valid_utf8"),
         F.inline(F.array(F.struct(J.parse_exact(text).alias("_doc")))),
     )
-    is_obj = F.coalesce(J.is_object(F.col("_doc")), F.lit(False))
+    # The object test and each field's value are computed once per row
+    # (inside a one-row generator) and then read twice.
+    parts = F.struct(F.coalesce(J.is_object(F.col("_doc")), F.lit(False)).alias("_obj"),
+                     *[J.get(F.col("_doc"), f).alias(f"_v_{f}") for f in fields])
+    df = df.select(*messages.columns, "valid_utf8", F.inline(F.array(parts)))
+    is_obj = F.col("_obj")
     df = df.select(
         *messages.columns, "valid_utf8", (~is_obj).alias("corrupt"),
-        *[F.when(is_obj, J.as_text(J.get(F.col("_doc"), f))).alias(f) for f in fields],
-        *[F.when(is_obj, J.get(F.col("_doc"), f).isNotNull()).alias(f"_has_{f}") for f in fields],
+        *[F.when(is_obj, J.as_text(F.col(f"_v_{f}"))).alias(f) for f in fields],
+        *[F.when(is_obj, F.col(f"_v_{f}").isNotNull()).alias(f"_has_{f}") for f in fields],
     )
     id_norm = normalize_key(F.col("id"))
     df = df.withColumn("id_norm", id_norm).withColumn("valid_id", is_uuid_key(id_norm))
