@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import hour_bucket, last_non_null
-from keyflow.operators.users import ranked_top
+from keyflow.operators.users import counts_and_total, ranked_top
 
 
 def latest_items(items: DataFrame) -> DataFrame:
@@ -70,9 +70,7 @@ def key_lookup_as_of(requests: DataFrame, items: DataFrame) -> DataFrame:
 def hot_keys(requests: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """The k most requested keys with their share and whether they exist."""
     keyed = requests.filter(F.col("pk").isNotNull())
-    counts = keyed.groupBy("pk").agg(F.count(F.lit(1)).alias("requests"))
-    total = keyed.agg(F.count(F.lit(1))).scalar()
-    top = ranked_top(counts, "requests", "pk", k, total)
+    top = ranked_top(counts_and_total(keyed, "pk", "requests"), "requests", "pk", k)
     known = items.select(F.col("pk").alias("_pk")).distinct()
     j = top.join(known, top.pk == known._pk, "left")
     return j.select("rank", "pk", "requests", "share",

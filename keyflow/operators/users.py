@@ -133,23 +133,35 @@ def late_update_conflicts(accepted: DataFrame) -> DataFrame:
 
 def top_senders(accepted: DataFrame, k: int = 10) -> DataFrame:
     """The k ids with the most accepted messages, ties by id."""
-    counts = accepted.groupBy("id").agg(F.count(F.lit(1)).alias("messages"))
-    total = accepted.agg(F.count(F.lit(1))).scalar()
-    return ranked_top(counts, "messages", "id", k, total)
+    return ranked_top(counts_and_total(accepted, "id", "messages"), "messages", "id", k)
 
 
-def ranked_top(counts: DataFrame, measure: str, key: str, k: int, total: Column) -> DataFrame:
-    """Top k rows by ``measure`` (ties by ``key``) with rank and share of ``total``.
+def counts_and_total(df: DataFrame, key: str, measure: str) -> DataFrame:
+    """Row counts per ``key`` plus one grand-total row (``_total`` set,
+    ``key`` NULL), from a single aggregation of ``df``."""
+    g = df.rollup(key).agg(F.count(F.lit(1)).alias(measure), F.grouping(key).alias("_g"))
+    return g.select(key, measure, F.when(F.col("_g") == 1, F.col(measure)).alias("_total"))
+
+
+def ranked_top(counted: DataFrame, measure: str, key: str, k: int) -> DataFrame:
+    """Top k keys by ``measure`` (ties by ``key``) with rank and share of the
+    total, from the output of ``counts_and_total``.
 
     The limit is taken per partition before anything is gathered, so only k
-    rows per partition move; the rank is numbered over those k rows.
+    rows per partition move; rank and share are computed over those k rows
+    and the one total row.
     """
     order = [F.col(measure).desc(), F.col(key).asc()]
-    top = counts.orderBy(*order).limit(k)
-    w = Window.partitionBy(F.lit(0)).orderBy(*order)
-    return top.select(
+    rows = counted.filter(F.col("_total").isNull())
+    top = rows.orderBy(*order).limit(k).select(key, measure, F.lit(None).cast("bigint").alias("_total"))
+    both = top.unionByName(counted.filter(F.col("_total").isNotNull()))
+    everything = Window.partitionBy(F.lit(0))
+    w = everything.orderBy(*order)
+    with_total = both.select(key, measure, "_total",
+                             F.max("_total").over(everything).alias("_all"))
+    return with_total.filter(F.col("_total").isNull()).select(
         F.row_number().over(w).cast("int").alias("rank"), key, measure,
-        (F.col(measure) / total).alias("share"))
+        (F.col(measure) / F.col("_all")).alias("share"))
 
 
 def country_of(address: Column) -> Column:
@@ -187,9 +199,14 @@ def email_domains(users: DataFrame) -> DataFrame:
     domain = F.lower(F.trim(F.substring_index(email, "@", -1)))
     d = users.select(F.when(F.instr(email, "@") > 0, domain).alias("domain")).filter(
         F.col("domain").isNotNull() & (F.col("domain") != ""))
-    counts = d.groupBy("domain").agg(F.count(F.lit(1)).alias("users"))
-    total = d.agg(F.count(F.lit(1))).scalar()
-    return counts.select("domain", "users", (F.col("users") / total).alias("share"))
+    counted = counts_and_total(d, "domain", "users")
+    counts = counted.filter(F.col("_total").isNull()).drop("_total")
+    # The one-row total meets every count through a broadcast lookup on a
+    # constant key: no shuffle, and one pass over the users.
+    total = counted.filter(F.col("_total").isNotNull()).select(
+        F.lit(0).alias("_k"), F.col("_total"))
+    return counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k").select(
+        "domain", "users", (F.col("users") / F.col("_total")).alias("share"))
 
 
 def _norm_name(c: str) -> Column:
