@@ -7,12 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings keyflow relies on: the last of two equal JSON keys wins, every
-# date and hour is computed in UTC, and an overwrite of a table partition
-# replaces only the partitions written (how keyed tables take a batch).
+# date and hour is computed in UTC, an overwrite of a table partition
+# replaces only the partitions written (how keyed tables take a batch), and
+# streaming state (the request ids a producer has seen) lives in RocksDB on
+# local disk, backed up to the checkpoint, instead of executor memory.
 REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
