@@ -87,7 +87,9 @@ def folder_totals(listing: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(events: DataFrame) -> DataFrame:
-    g = events.groupBy("payload").agg(
+    """Payload texts carried by two or more event ids; a NULL payload carries
+    no notification and is never a redelivery."""
+    g = events.filter(F.col("payload").isNotNull()).groupBy("payload").agg(
         F.count_distinct("event_id").alias("deliveries"),
         F.min("event_id").alias("first_event_id"), F.max("event_id").alias("last_event_id"),
         F.min("received_at").alias("first_received_at"),

@@ -74,6 +74,146 @@ SELECT day, CAST(count(*) AS BIGINT) AS messages,
 FROM m GROUP BY day
 """
 
+# hot_key_requests: the ten most requested keys, their share and existence.
+HOT_KEYS_SQL = """
+WITH c AS (
+  SELECT pk, CAST(count(request_id) AS BIGINT) AS requests
+  FROM key_requests WHERE pk IS NOT NULL GROUP BY pk
+),
+t AS (SELECT sum(requests) AS total FROM c),
+known AS (SELECT DISTINCT pk FROM todo_items)
+SELECT CAST(row_number() OVER (ORDER BY c.requests DESC, c.pk) AS INTEGER) AS rank,
+       c.pk, c.requests, c.requests / t.total AS share, k.pk IS NOT NULL AS found
+FROM c CROSS JOIN t LEFT JOIN known k ON c.pk = k.pk
+ORDER BY rank
+LIMIT 10
+"""
+
+# partition_offsets: offset range, counts and time span per partition.
+PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition",
+       CAST(count(DISTINCT "offset") AS BIGINT) AS messages,
+       CAST(count(*) AS BIGINT) AS rows,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       CAST(count(DISTINCT "offset") FILTER (WHERE value IS NULL) AS BIGINT) AS null_values
+FROM topic_messages
+GROUP BY topic, "partition"
+"""
+
+# late_message_report: messages produced before one appended ahead of them.
+LATE_MESSAGES_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp"
+  FROM topic_messages
+),
+h AS (
+  SELECT *, max("timestamp") OVER (
+           PARTITION BY topic, "partition" ORDER BY "offset"
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+  FROM m
+)
+SELECT topic, "partition", "offset", "timestamp", high_water,
+       (epoch_us(high_water) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM h
+WHERE high_water IS NOT NULL AND "timestamp" < high_water
+"""
+
+# replay_detection: values published at two or more topic positions.
+REPLAYED_VALUES_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+  FROM topic_messages
+),
+r AS (
+  SELECT value, "partition", "offset",
+         count(*) OVER (PARTITION BY value) AS copies,
+         min("timestamp") OVER (PARTITION BY value) AS first_timestamp,
+         max("timestamp") OVER (PARTITION BY value) AS last_timestamp,
+         row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS pos
+  FROM m WHERE value IS NOT NULL
+)
+SELECT value, CAST(copies AS BIGINT) AS copies, first_timestamp, last_timestamp,
+       "partition" AS first_partition, "offset" AS first_offset
+FROM r WHERE copies >= 2 AND pos = 1
+"""
+
+# duplicate_event_deliveries: payload texts carried by several event ids.
+REDELIVERED_PAYLOADS_SQL = """
+SELECT payload, CAST(count(DISTINCT event_id) AS BIGINT) AS deliveries,
+       min(event_id) AS first_event_id, max(event_id) AS last_event_id,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1e6 AS delay_seconds
+FROM object_events
+WHERE payload IS NOT NULL
+GROUP BY payload
+HAVING count(DISTINCT event_id) >= 2
+"""
+
+# The records of every payload that is a JSON object with a records array,
+# keys URL-decoded ('+' is a blank).
+_NOTIFICATION_RECORDS = """
+WITH docs AS (
+  SELECT event_id, received_at, payload FROM object_events
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.records') = 'ARRAY'
+),
+raw AS (
+  SELECT event_id, unnest(from_json(json_extract(payload, '$.records'), '["JSON"]')) AS rec
+  FROM docs
+),
+recs AS (
+  SELECT event_id, rec->>'event' AS event, TRY_CAST(rec->>'time' AS TIMESTAMPTZ) AS time,
+         rec->>'bucket' AS bucket, url_decode(replace(rec->>'key', '+', ' ')) AS key,
+         TRY_CAST(rec->>'size' AS BIGINT) AS size, rec->>'etag' AS etag,
+         rec->>'sequencer' AS sequencer,
+         TRY_CAST('0x' || (rec->>'sequencer') AS UHUGEINT) AS seq_number
+  FROM raw
+)
+"""
+
+# file_arrivals: objects created under incoming/ of landing-zone-a.
+FOLDER_ARRIVALS_SQL = _NOTIFICATION_RECORDS + """
+SELECT bucket, key AS path, sequencer, substr(key, length('incoming/') + 1) AS relative_path,
+       arg_min_null(size, event_id) AS length, arg_min_null(time, event_id) AS event_time,
+       min(event_id) AS first_event_id
+FROM recs
+WHERE event = 'object_created' AND bucket = 'landing-zone-a' AND starts_with(key, 'incoming/')
+GROUP BY bucket, key, sequencer
+"""
+
+# The current listing: the latest record per object key, removals left out.
+_CURRENT_LISTING = _NOTIFICATION_RECORDS + """,
+latest AS (
+  SELECT * FROM recs
+  QUALIFY row_number() OVER (PARTITION BY bucket, key ORDER BY seq_number DESC NULLS LAST) = 1
+),
+writes AS (
+  SELECT bucket, key, CAST(count(DISTINCT sequencer) AS BIGINT) AS writes
+  FROM recs WHERE event = 'object_created' GROUP BY bucket, key
+),
+listing AS (
+  SELECT l.bucket, l.key, l.size, l.etag, l.time AS last_modified, l.sequencer, w.writes
+  FROM latest l LEFT JOIN writes w ON l.bucket = w.bucket AND l.key = w.key
+  WHERE l.event = 'object_created'
+)
+"""
+
+# object_latest_state: every live object with its latest record.
+LATEST_OBJECTS_SQL = _CURRENT_LISTING + """
+SELECT * FROM listing
+"""
+
+# folder_storage_totals: live objects and bytes per bucket and top folder.
+FOLDER_TOTALS_SQL = _CURRENT_LISTING + """
+SELECT bucket, split_part(key, '/', 1) AS top_folder, CAST(count(*) AS BIGINT) AS objects,
+       CAST(coalesce(sum(coalesce(size, 0)), 0) AS BIGINT) AS total_bytes,
+       CAST(count(*) FILTER (WHERE size = 0) AS BIGINT) AS empty_objects
+FROM listing
+GROUP BY bucket, split_part(key, '/', 1)
+"""
+
 
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
@@ -81,4 +221,12 @@ BY_QUERY = {
     "key_lookup_as_of": ITEM_VERSION_AT_REQUEST_SQL,
     "lookup_hit_rate": DAILY_LOOKUP_TRAFFIC_SQL,
     "message_size_stats": DAILY_MESSAGE_SIZES_SQL,
+    "hot_key_requests": HOT_KEYS_SQL,
+    "partition_offsets": PARTITION_OFFSETS_SQL,
+    "late_message_report": LATE_MESSAGES_SQL,
+    "replay_detection": REPLAYED_VALUES_SQL,
+    "duplicate_event_deliveries": REDELIVERED_PAYLOADS_SQL,
+    "file_arrivals": FOLDER_ARRIVALS_SQL,
+    "object_latest_state": LATEST_OBJECTS_SQL,
+    "folder_storage_totals": FOLDER_TOTALS_SQL,
 }
