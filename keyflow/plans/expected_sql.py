@@ -215,6 +215,128 @@ GROUP BY bucket, split_part(key, '/', 1)
 """
 
 
+# Distinct requests (landing copies once), each with its reject reason.
+_CLASSIFIED_REQUESTS = """
+WITH requests AS (SELECT DISTINCT ON (request_id) * FROM api_responses),
+classified AS (
+  SELECT *,
+    CASE
+      WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'no_body'
+      WHEN NOT json_valid(body) THEN 'not_json'
+      WHEN json_type(body) <> 'OBJECT'
+        OR coalesce(json_type(body, '$.results'), '') <> 'ARRAY'
+        OR json_array_length(body, '$.results') = 0
+        OR json_type(body, '$.results[0]') <> 'OBJECT' THEN 'no_results'
+      WHEN NOT (json_exists(body, '$.results[0].gender')
+        AND json_exists(body, '$.results[0].name.first')
+        AND json_exists(body, '$.results[0].name.last')
+        AND json_exists(body, '$.results[0].location.street.number')
+        AND json_exists(body, '$.results[0].location.street.name')
+        AND json_exists(body, '$.results[0].location.city')
+        AND json_exists(body, '$.results[0].location.state')
+        AND json_exists(body, '$.results[0].location.country')
+        AND json_exists(body, '$.results[0].location.postcode')
+        AND json_exists(body, '$.results[0].email')
+        AND json_exists(body, '$.results[0].login.username')
+        AND json_exists(body, '$.results[0].dob.date')
+        AND json_exists(body, '$.results[0].registered.date')
+        AND json_exists(body, '$.results[0].phone')
+        AND json_exists(body, '$.results[0].picture.medium')) THEN 'missing_field'
+    END AS reject_reason
+  FROM requests
+)
+"""
+
+# reject_bad_responses: every request, accepted or with one reject reason.
+REQUEST_VERDICTS_SQL = _CLASSIFIED_REQUESTS + """
+SELECT request_id, source, seq, reject_reason IS NULL AS accepted, reject_reason
+FROM classified
+"""
+
+# reject_counts_by_reason: requests per source, day and outcome.
+OUTCOME_COUNTS_SQL = _CLASSIFIED_REQUESTS + """
+SELECT source, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+       coalesce(reject_reason, 'accepted') AS outcome,
+       CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT seq) AS BIGINT) AS distinct_seqs
+FROM classified
+GROUP BY ALL
+"""
+
+# dedupe_api_responses: the final attempt of each request number.
+FINAL_ATTEMPTS_SQL = """
+WITH requests AS (SELECT DISTINCT ON (request_id) * FROM api_responses),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY source, seq) AS attempts,
+         row_number() OVER (PARTITION BY source, seq
+                            ORDER BY attempt DESC, fetched_at DESC, request_id DESC) AS pos
+  FROM requests
+)
+SELECT source, seq, request_id, attempt, fetched_at, status, elapsed_ms, body, error,
+       CAST(attempts AS BIGINT) AS attempts
+FROM ranked WHERE pos = 1
+"""
+
+# retry_outcomes: request numbers fetched more than once.
+RETRY_HISTORY_SQL = _CLASSIFIED_REQUESTS + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source, seq
+                               ORDER BY attempt DESC, fetched_at DESC, request_id DESC) AS pos
+  FROM classified
+),
+g AS (
+  SELECT source, seq, CAST(count(*) AS BIGINT) AS attempts, max(attempt) AS max_attempt,
+         min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+         bool_or(reject_reason IS NULL) AS succeeded
+  FROM classified GROUP BY source, seq HAVING count(*) > 1
+)
+SELECT g.source, g.seq, g.attempts, g.max_attempt, g.first_fetched_at, g.last_fetched_at,
+       r.status AS final_status, g.succeeded
+FROM g JOIN ranked r ON g.source = r.source AND g.seq = r.seq AND r.pos = 1
+"""
+
+# parse_response_json: whether each body parses, its kind and results size.
+BODY_SHAPES_SQL = """
+WITH requests AS (SELECT DISTINCT ON (request_id) request_id, body FROM api_responses),
+p AS (
+  SELECT request_id,
+         CASE WHEN body IS NOT NULL AND NOT regexp_full_match(body, '\\s*') AND json_valid(body)
+              THEN body END AS doc
+  FROM requests
+),
+k AS (
+  SELECT request_id, doc IS NOT NULL AS parsed,
+         CASE json_type(doc)
+           WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+           WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS kind,
+         coalesce(json_type(doc) = 'OBJECT' AND json_type(doc, '$.results') = 'ARRAY', false)
+           AS has_results,
+         doc
+  FROM p
+)
+SELECT request_id, parsed, CASE WHEN parsed THEN kind END AS kind, has_results,
+       CASE WHEN has_results THEN CAST(json_array_length(doc, '$.results') AS INTEGER) END AS n_results
+FROM k
+"""
+
+# first_result: element 0 of each non-empty results array and its username.
+FIRST_RESULTS_SQL = """
+WITH requests AS (SELECT DISTINCT ON (request_id) request_id, body FROM api_responses),
+r AS (
+  SELECT request_id, body FROM requests
+  WHERE body IS NOT NULL AND NOT regexp_full_match(body, '\\s*') AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'
+    AND json_array_length(body, '$.results') > 0
+)
+SELECT request_id, CAST(json_array_length(body, '$.results') AS INTEGER) AS n_results,
+       json_type(body, '$.results[0]') = 'OBJECT' AS first_is_object,
+       CASE json_type(body, '$.results[0].login.username')
+         WHEN 'NULL' THEN NULL
+         WHEN 'VARCHAR' THEN json_extract_string(body, '$.results[0].login.username')
+         ELSE CAST(json_extract(body, '$.results[0].login.username') AS VARCHAR)
+       END AS first_username
+FROM r
+"""
+
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
     "key_lookup": LATEST_ITEM_PER_REQUEST_SQL,
@@ -229,4 +351,10 @@ BY_QUERY = {
     "file_arrivals": FOLDER_ARRIVALS_SQL,
     "object_latest_state": LATEST_OBJECTS_SQL,
     "folder_storage_totals": FOLDER_TOTALS_SQL,
+    "reject_bad_responses": REQUEST_VERDICTS_SQL,
+    "reject_counts_by_reason": OUTCOME_COUNTS_SQL,
+    "dedupe_api_responses": FINAL_ATTEMPTS_SQL,
+    "retry_outcomes": RETRY_HISTORY_SQL,
+    "parse_response_json": BODY_SHAPES_SQL,
+    "first_result": FIRST_RESULTS_SQL,
 }
