@@ -337,6 +337,115 @@ SELECT request_id, CAST(json_array_length(body, '$.results') AS INTEGER) AS n_re
 FROM r
 """
 
+# Distinct topic positions decoded: text when the value is valid UTF-8, the
+# document when that text is one JSON object, each stored field as text, and
+# the consumer's verdict.
+_DECODED_MESSAGES = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", value
+  FROM topic_messages
+),
+t AS (SELECT *, try(decode(value)) AS text FROM m),
+d AS (
+  SELECT *, CASE WHEN json_valid(text) AND json_type(text) = 'OBJECT' THEN text END AS doc
+  FROM t
+),
+f AS (
+  SELECT topic, "partition", "offset", "timestamp", value, text, doc,
+         CASE json_type(doc, '$."id"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."id"')
+              ELSE CAST(json_extract(doc, '$."id"') AS VARCHAR) END AS id,
+         CASE json_type(doc, '$."first_name"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."first_name"')
+              ELSE CAST(json_extract(doc, '$."first_name"') AS VARCHAR) END AS first_name,
+         CASE json_type(doc, '$."last_name"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."last_name"')
+              ELSE CAST(json_extract(doc, '$."last_name"') AS VARCHAR) END AS last_name,
+         CASE json_type(doc, '$."gender"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."gender"')
+              ELSE CAST(json_extract(doc, '$."gender"') AS VARCHAR) END AS gender,
+         CASE json_type(doc, '$."address"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."address"')
+              ELSE CAST(json_extract(doc, '$."address"') AS VARCHAR) END AS address,
+         CASE json_type(doc, '$."post_code"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."post_code"')
+              ELSE CAST(json_extract(doc, '$."post_code"') AS VARCHAR) END AS post_code,
+         CASE json_type(doc, '$."email"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."email"')
+              ELSE CAST(json_extract(doc, '$."email"') AS VARCHAR) END AS email,
+         CASE json_type(doc, '$."username"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."username"')
+              ELSE CAST(json_extract(doc, '$."username"') AS VARCHAR) END AS username,
+         CASE json_type(doc, '$."registered_date"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."registered_date"')
+              ELSE CAST(json_extract(doc, '$."registered_date"') AS VARCHAR) END AS registered_date,
+         CASE json_type(doc, '$."phone"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."phone"')
+              ELSE CAST(json_extract(doc, '$."phone"') AS VARCHAR) END AS phone,
+         CASE json_type(doc, '$."picture"') WHEN 'NULL' THEN NULL
+              WHEN 'VARCHAR' THEN json_extract_string(doc, '$."picture"')
+              ELSE CAST(json_extract(doc, '$."picture"') AS VARCHAR) END AS picture
+  FROM d
+),
+decoded AS (
+  SELECT *, lower(id) AS id_norm,
+         coalesce(regexp_full_match(lower(id),
+           '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), false) AS valid
+  FROM f
+),
+verdicts AS (
+  SELECT *,
+         CASE WHEN value IS NULL THEN 'null_value'
+              WHEN text IS NULL THEN 'invalid_utf8'
+              WHEN doc IS NULL THEN 'corrupt_json'
+              WHEN NOT valid THEN 'bad_id' END AS reject_reason
+  FROM decoded
+),
+accepted AS (SELECT * FROM verdicts WHERE reject_reason IS NULL)
+"""
+
+# decode_wire_json: the eleven stored fields of every message.
+DECODED_FIELDS_SQL = _DECODED_MESSAGES + """
+SELECT topic, "partition", "offset", doc IS NULL AS corrupt,
+       id, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture
+FROM decoded
+"""
+
+# check_uuid_key: each message's id, lower-cased, and whether it is a UUID.
+ID_CHECKS_SQL = _DECODED_MESSAGES + """
+SELECT topic, "partition", "offset", id AS raw_id, id_norm, valid FROM decoded
+"""
+
+# quarantine_bad_messages: every message the consumer cannot store.
+QUARANTINED_SQL = _DECODED_MESSAGES + """
+SELECT 'decode' AS stage, topic || ':' || "partition" || ':' || "offset" AS source_position,
+       topic, "partition", "offset", reject_reason, value AS raw
+FROM verdicts WHERE reject_reason IS NOT NULL
+"""
+
+# distinct_users_per_day: distinct ids and messages accepted per UTC day.
+DAILY_USERS_SQL = _DECODED_MESSAGES + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       CAST(count(DISTINCT id_norm) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS messages
+FROM accepted GROUP BY 1
+"""
+
+# top_message_senders: the ten ids with the most accepted messages.
+TOP_SENDERS_SQL = _DECODED_MESSAGES + """,
+c AS (SELECT id_norm AS id, CAST(count(*) AS BIGINT) AS messages FROM accepted GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, id) AS INTEGER) AS rank, id, messages,
+       messages / (SELECT count(*) FROM accepted) AS share
+FROM c ORDER BY rank LIMIT 10
+"""
+
+# first_last_seen_per_user: first and last sight, messages and versions per id.
+SIGHTINGS_SQL = _DECODED_MESSAGES + """
+SELECT id_norm AS id, CAST(count(*) AS BIGINT) AS messages,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       CAST(count(DISTINCT (first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture)) AS BIGINT) AS distinct_versions
+FROM accepted GROUP BY 1
+"""
+
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
     "key_lookup": LATEST_ITEM_PER_REQUEST_SQL,
@@ -357,4 +466,10 @@ BY_QUERY = {
     "retry_outcomes": RETRY_HISTORY_SQL,
     "parse_response_json": BODY_SHAPES_SQL,
     "first_result": FIRST_RESULTS_SQL,
+    "decode_wire_json": DECODED_FIELDS_SQL,
+    "check_uuid_key": ID_CHECKS_SQL,
+    "quarantine_bad_messages": QUARANTINED_SQL,
+    "distinct_users_per_day": DAILY_USERS_SQL,
+    "top_message_senders": TOP_SENDERS_SQL,
+    "first_last_seen_per_user": SIGHTINGS_SQL,
 }
