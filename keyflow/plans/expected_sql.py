@@ -446,6 +446,115 @@ SELECT id_norm AS id, CAST(count(*) AS BIGINT) AS messages,
 FROM accepted GROUP BY 1
 """
 
+# The user table after the merge: each id's latest accepted message replaces
+# its stored row whole; ids without messages keep their row.
+_MERGED_USERS = _DECODED_MESSAGES + """,
+latest AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY id_norm
+                             ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+),
+merged AS (
+  SELECT coalesce(l.id_norm, c.id) AS id,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.first_name ELSE c.first_name END AS first_name,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.last_name ELSE c.last_name END AS last_name,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.gender ELSE c.gender END AS gender,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.address ELSE c.address END AS address,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.post_code ELSE c.post_code END AS post_code,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.email ELSE c.email END AS email,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.username ELSE c.username END AS username,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.registered_date ELSE c.registered_date END AS registered_date,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.phone ELSE c.phone END AS phone,
+         CASE WHEN l.id_norm IS NOT NULL THEN l.picture ELSE c.picture END AS picture,
+         l.id_norm IS NOT NULL AND (c.id IS NULL
+           OR c.first_name IS DISTINCT FROM l.first_name
+           OR c.last_name IS DISTINCT FROM l.last_name
+           OR c.gender IS DISTINCT FROM l.gender
+           OR c.address IS DISTINCT FROM l.address
+           OR c.post_code IS DISTINCT FROM l.post_code
+           OR c.email IS DISTINCT FROM l.email
+           OR c.username IS DISTINCT FROM l.username
+           OR c.registered_date IS DISTINCT FROM l.registered_date
+           OR c.phone IS DISTINCT FROM l.phone
+           OR c.picture IS DISTINCT FROM l.picture) AS changed
+  FROM created_users c FULL OUTER JOIN latest l ON c.id = l.id_norm
+)
+"""
+
+# merge_messages_into_users: the merged table with its changed flag.
+MERGED_USERS_SQL = _MERGED_USERS + """
+SELECT * FROM merged
+"""
+
+# profiles_by_country: users and genders per country of the stored address.
+COUNTRY_PROFILES_SQL = _MERGED_USERS + """
+SELECT CASE WHEN contains(address, ', ') THEN regexp_extract(address, '(?s)^.*, (.*)$', 1) END
+         AS country,
+       CAST(count(*) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE gender = 'female') AS BIGINT) AS female,
+       CAST(count(*) FILTER (WHERE gender = 'male') AS BIGINT) AS male,
+       CAST(count(*) FILTER (WHERE gender IS NULL OR gender NOT IN ('female', 'male')) AS BIGINT)
+         AS other
+FROM merged GROUP BY 1
+"""
+
+# email_domain_counts: users per email domain.
+EMAIL_DOMAINS_SQL = _MERGED_USERS + """,
+domains AS (
+  SELECT lower(trim(regexp_extract(email, '(?s)^.*@(.*)$', 1))) AS domain
+  FROM merged WHERE contains(email, '@')
+),
+c AS (SELECT domain, CAST(count(*) AS BIGINT) AS users FROM domains WHERE domain <> '' GROUP BY 1)
+SELECT domain, users, users / sum(users) OVER () AS share FROM c
+"""
+
+# username_collisions: lower-cased login names held by several ids.
+USERNAME_COLLISIONS_SQL = _MERGED_USERS + """
+SELECT lower(username) AS username_norm, CAST(count(*) AS BIGINT) AS users,
+       list_sort(list(id)) AS ids
+FROM merged WHERE username IS NOT NULL AND username <> ''
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+# duplicate_person_detection: normalized emails held by several ids.
+SHARED_EMAILS_SQL = _MERGED_USERS + """
+SELECT lower(trim(email)) AS email_norm, CAST(count(*) AS BIGINT) AS copies,
+       list_sort(list(id)) AS ids,
+       count(DISTINCT (lower(trim(first_name)), lower(trim(last_name)))) = 1 AS same_name
+FROM merged WHERE email IS NOT NULL AND trim(email) <> ''
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+# registration_cohorts: users, changed and new users per registration month.
+COHORTS_SQL = _MERGED_USERS + """
+SELECT CASE WHEN regexp_full_match(left(registered_date, 7), '[0-9]{4}-(0[1-9]|1[0-2])')
+            THEN left(registered_date, 7) END AS cohort,
+       CAST(count(*) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE changed) AS BIGINT) AS changed,
+       CAST(count(*) FILTER (WHERE id NOT IN (SELECT id FROM created_users)) AS BIGINT) AS new_users
+FROM merged GROUP BY 1
+"""
+
+# snapshot_diff: added and updated ids with the names of changed fields.
+SNAPSHOT_DIFF_SQL = _MERGED_USERS + """
+SELECT a.id, CASE WHEN b.id IS NULL THEN 'added' ELSE 'updated' END AS change_type,
+  CASE WHEN b.id IS NULL THEN ['first_name', 'last_name', 'gender', 'address', 'post_code', 'email', 'username', 'registered_date', 'phone', 'picture']
+  ELSE list_filter([
+    CASE WHEN b.first_name IS DISTINCT FROM a.first_name THEN 'first_name' END,
+    CASE WHEN b.last_name IS DISTINCT FROM a.last_name THEN 'last_name' END,
+    CASE WHEN b.gender IS DISTINCT FROM a.gender THEN 'gender' END,
+    CASE WHEN b.address IS DISTINCT FROM a.address THEN 'address' END,
+    CASE WHEN b.post_code IS DISTINCT FROM a.post_code THEN 'post_code' END,
+    CASE WHEN b.email IS DISTINCT FROM a.email THEN 'email' END,
+    CASE WHEN b.username IS DISTINCT FROM a.username THEN 'username' END,
+    CASE WHEN b.registered_date IS DISTINCT FROM a.registered_date THEN 'registered_date' END,
+    CASE WHEN b.phone IS DISTINCT FROM a.phone THEN 'phone' END,
+    CASE WHEN b.picture IS DISTINCT FROM a.picture THEN 'picture' END
+  ], lambda x: x IS NOT NULL) END AS changed_fields
+FROM merged a LEFT JOIN created_users b ON a.id = b.id
+WHERE a.changed
+"""
+
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
     "key_lookup": LATEST_ITEM_PER_REQUEST_SQL,
@@ -472,4 +581,11 @@ BY_QUERY = {
     "distinct_users_per_day": DAILY_USERS_SQL,
     "top_message_senders": TOP_SENDERS_SQL,
     "first_last_seen_per_user": SIGHTINGS_SQL,
+    "merge_messages_into_users": MERGED_USERS_SQL,
+    "profiles_by_country": COUNTRY_PROFILES_SQL,
+    "email_domain_counts": EMAIL_DOMAINS_SQL,
+    "username_collisions": USERNAME_COLLISIONS_SQL,
+    "duplicate_person_detection": SHARED_EMAILS_SQL,
+    "registration_cohorts": COHORTS_SQL,
+    "snapshot_diff": SNAPSHOT_DIFF_SQL,
 }
