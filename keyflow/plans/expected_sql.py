@@ -555,6 +555,79 @@ FROM merged a LEFT JOIN created_users b ON a.id = b.id
 WHERE a.changed
 """
 
+# ingest_quality_report: daily traffic and health of each API source.
+DAILY_SOURCE_HEALTH_SQL = _CLASSIFIED_REQUESTS + """
+SELECT source, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE status IS NULL) AS BIGINT) AS no_response,
+       CAST(count(*) FILTER (WHERE status <> 200) AS BIGINT) AS http_errors,
+       CAST(count(*) FILTER (WHERE attempt > 1) AS BIGINT) AS retries,
+       CAST(count(*) FILTER (WHERE reject_reason IS NULL) AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE reject_reason IS NOT NULL) AS BIGINT) AS rejected,
+       count(*) FILTER (WHERE reject_reason IS NULL) / count(*) AS accept_rate,
+       CAST(quantile_disc(elapsed_ms, 0.5) FILTER (WHERE status = 200) AS INTEGER)
+         AS median_elapsed_ms
+FROM classified GROUP BY 1, 2
+"""
+
+# producer_throughput_per_window: requests per source and UTC minute.
+MINUTE_THROUGHPUT_SQL = _CLASSIFIED_REQUESTS + """
+SELECT source, date_trunc('minute', fetched_at) AS window_start,
+       date_trunc('minute', fetched_at) + INTERVAL 1 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE reject_reason IS NULL) AS BIGINT) AS accepted,
+       CAST(count(*) FILTER (WHERE attempt > 1) AS BIGINT) AS retries
+FROM classified GROUP BY 1, 2, 3
+"""
+
+# missing_field_report: present, null and absent counts of each required leaf.
+REQUIRED_LEAF_COUNTS_SQL = """
+WITH requests AS (SELECT DISTINCT ON (request_id) request_id, body FROM api_responses),
+docs AS (
+  SELECT CASE WHEN body IS NOT NULL AND NOT regexp_full_match(body, '\\s*') AND json_valid(body)
+              THEN body END AS doc
+  FROM requests
+),
+profiles AS (
+  SELECT doc FROM docs
+  WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.results') = 'ARRAY'
+    AND json_array_length(doc, '$.results') > 0 AND json_type(doc, '$.results[0]') = 'OBJECT'
+),
+paths AS (SELECT unnest(['gender', 'name.first', 'name.last', 'location.street.number', 'location.street.name', 'location.city', 'location.state', 'location.country', 'location.postcode', 'email', 'login.username', 'dob.date', 'registered.date', 'phone', 'picture.medium']) AS path),
+leaves AS (
+  SELECT path, json_exists(doc, '$.results[0].' || path) AS found,
+         json_type(doc, '$.results[0].' || path) AS kind
+  FROM paths CROSS JOIN profiles
+)
+SELECT p.path,
+       CAST(count(*) FILTER (WHERE found AND kind <> 'NULL') AS BIGINT) AS present,
+       CAST(count(*) FILTER (WHERE found AND kind = 'NULL') AS BIGINT) AS null_count,
+       CAST(count(*) FILTER (WHERE NOT found) AS BIGINT) AS absent
+FROM paths p LEFT JOIN leaves l ON p.path = l.path
+GROUP BY p.path
+"""
+
+# surrogate_id: a name-based UUID-shaped id per source and request number.
+SURROGATE_IDS_SQL = """
+WITH keys AS (SELECT DISTINCT source, seq FROM api_responses),
+h AS (SELECT source, seq, md5(source || ':' || CAST(seq AS VARCHAR)) AS h FROM keys)
+SELECT source, seq,
+       substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-3' || substr(h, 14, 3) || '-8'
+         || substr(h, 18, 3) || '-' || substr(h, 21, 12) AS id
+FROM h
+"""
+
+# format_address: the one-line address of each accepted profile.
+ADDRESS_LINES_SQL = _CLASSIFIED_REQUESTS + """
+SELECT request_id,
+       CASE json_type(body, '$.results[0].location.street.number') WHEN 'NULL' THEN 'None' WHEN 'VARCHAR' THEN json_extract_string(body, '$.results[0].location.street.number') ELSE CAST(json_extract(body, '$.results[0].location.street.number') AS VARCHAR) END
+       || ' ' || CASE json_type(body, '$.results[0].location.street.name') WHEN 'NULL' THEN 'None' WHEN 'VARCHAR' THEN json_extract_string(body, '$.results[0].location.street.name') ELSE CAST(json_extract(body, '$.results[0].location.street.name') AS VARCHAR) END
+       || ', ' || CASE json_type(body, '$.results[0].location.city') WHEN 'NULL' THEN 'None' WHEN 'VARCHAR' THEN json_extract_string(body, '$.results[0].location.city') ELSE CAST(json_extract(body, '$.results[0].location.city') AS VARCHAR) END
+       || ', ' || CASE json_type(body, '$.results[0].location.state') WHEN 'NULL' THEN 'None' WHEN 'VARCHAR' THEN json_extract_string(body, '$.results[0].location.state') ELSE CAST(json_extract(body, '$.results[0].location.state') AS VARCHAR) END
+       || ', ' || CASE json_type(body, '$.results[0].location.country') WHEN 'NULL' THEN 'None' WHEN 'VARCHAR' THEN json_extract_string(body, '$.results[0].location.country') ELSE CAST(json_extract(body, '$.results[0].location.country') AS VARCHAR) END AS address
+FROM classified WHERE reject_reason IS NULL
+"""
+
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
     "key_lookup": LATEST_ITEM_PER_REQUEST_SQL,
@@ -588,4 +661,9 @@ BY_QUERY = {
     "duplicate_person_detection": SHARED_EMAILS_SQL,
     "registration_cohorts": COHORTS_SQL,
     "snapshot_diff": SNAPSHOT_DIFF_SQL,
+    "ingest_quality_report": DAILY_SOURCE_HEALTH_SQL,
+    "producer_throughput_per_window": MINUTE_THROUGHPUT_SQL,
+    "missing_field_report": REQUIRED_LEAF_COUNTS_SQL,
+    "surrogate_id": SURROGATE_IDS_SQL,
+    "format_address": ADDRESS_LINES_SQL,
 }
