@@ -628,6 +628,160 @@ SELECT request_id,
 FROM classified WHERE reject_reason IS NULL
 """
 
+# Accepted messages of each id in (timestamp, partition, offset) order, with
+# the fields of the message before.
+_ORDERED_ACCEPTED = _DECODED_MESSAGES + """,
+ordered AS (
+  SELECT *, row_number() OVER w AS pos,
+         lag(first_name) OVER w AS prev_first_name,
+         lag(last_name) OVER w AS prev_last_name,
+         lag(gender) OVER w AS prev_gender,
+         lag(address) OVER w AS prev_address,
+         lag(post_code) OVER w AS prev_post_code,
+         lag(email) OVER w AS prev_email,
+         lag(username) OVER w AS prev_username,
+         lag(registered_date) OVER w AS prev_registered_date,
+         lag(phone) OVER w AS prev_phone,
+         lag(picture) OVER w AS prev_picture
+  FROM accepted
+  WINDOW w AS (PARTITION BY id_norm ORDER BY "timestamp", "partition", "offset")
+)
+"""
+
+# user_change_history: every version of each user and its validity span.
+VERSION_HISTORY_SQL = _ORDERED_ACCEPTED + """,
+starts AS (
+  SELECT * FROM ordered
+  WHERE pos = 1
+     OR first_name IS DISTINCT FROM prev_first_name
+           OR last_name IS DISTINCT FROM prev_last_name
+           OR gender IS DISTINCT FROM prev_gender
+           OR address IS DISTINCT FROM prev_address
+           OR post_code IS DISTINCT FROM prev_post_code
+           OR email IS DISTINCT FROM prev_email
+           OR username IS DISTINCT FROM prev_username
+           OR registered_date IS DISTINCT FROM prev_registered_date
+           OR phone IS DISTINCT FROM prev_phone
+           OR picture IS DISTINCT FROM prev_picture
+),
+versions AS (
+  SELECT *, row_number() OVER v AS version, lead("timestamp") OVER v AS valid_to
+  FROM starts
+  WINDOW v AS (PARTITION BY id_norm ORDER BY "timestamp", "partition", "offset")
+)
+SELECT id_norm AS id, CAST(version AS INTEGER) AS version, "timestamp" AS valid_from, valid_to,
+       valid_to IS NULL AS is_current, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture
+FROM versions
+"""
+
+# field_change_log: each field change between consecutive messages of an id.
+FIELD_CHANGES_SQL = _ORDERED_ACCEPTED + """
+SELECT id_norm AS id, 'first_name' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_first_name AS old_value, first_name AS new_value
+FROM ordered WHERE pos > 1 AND first_name IS DISTINCT FROM prev_first_name
+UNION ALL
+SELECT id_norm AS id, 'last_name' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_last_name AS old_value, last_name AS new_value
+FROM ordered WHERE pos > 1 AND last_name IS DISTINCT FROM prev_last_name
+UNION ALL
+SELECT id_norm AS id, 'gender' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_gender AS old_value, gender AS new_value
+FROM ordered WHERE pos > 1 AND gender IS DISTINCT FROM prev_gender
+UNION ALL
+SELECT id_norm AS id, 'address' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_address AS old_value, address AS new_value
+FROM ordered WHERE pos > 1 AND address IS DISTINCT FROM prev_address
+UNION ALL
+SELECT id_norm AS id, 'post_code' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_post_code AS old_value, post_code AS new_value
+FROM ordered WHERE pos > 1 AND post_code IS DISTINCT FROM prev_post_code
+UNION ALL
+SELECT id_norm AS id, 'email' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_email AS old_value, email AS new_value
+FROM ordered WHERE pos > 1 AND email IS DISTINCT FROM prev_email
+UNION ALL
+SELECT id_norm AS id, 'username' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_username AS old_value, username AS new_value
+FROM ordered WHERE pos > 1 AND username IS DISTINCT FROM prev_username
+UNION ALL
+SELECT id_norm AS id, 'registered_date' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_registered_date AS old_value, registered_date AS new_value
+FROM ordered WHERE pos > 1 AND registered_date IS DISTINCT FROM prev_registered_date
+UNION ALL
+SELECT id_norm AS id, 'phone' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_phone AS old_value, phone AS new_value
+FROM ordered WHERE pos > 1 AND phone IS DISTINCT FROM prev_phone
+UNION ALL
+SELECT id_norm AS id, 'picture' AS field, "partition", "offset", "timestamp" AS changed_at,
+       prev_picture AS old_value, picture AS new_value
+FROM ordered WHERE pos > 1 AND picture IS DISTINCT FROM prev_picture
+"""
+
+# late_update_conflicts: ids whose latest version in a partition differs by
+# producer time and by append order.
+ORDER_CONFLICTS_SQL = _DECODED_MESSAGES + """,
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY id_norm, "partition" ORDER BY "timestamp" DESC, "offset" DESC)
+           AS by_time,
+         row_number() OVER (PARTITION BY id_norm, "partition" ORDER BY "offset" DESC) AS by_offset
+  FROM accepted
+)
+SELECT t.id_norm AS id, t."partition", t."offset" AS time_offset, o."offset" AS last_offset,
+       t."timestamp" AS time_timestamp, o."timestamp" AS last_timestamp,
+       list_filter([
+    CASE WHEN t.first_name IS DISTINCT FROM o.first_name THEN 'first_name' END,
+    CASE WHEN t.last_name IS DISTINCT FROM o.last_name THEN 'last_name' END,
+    CASE WHEN t.gender IS DISTINCT FROM o.gender THEN 'gender' END,
+    CASE WHEN t.address IS DISTINCT FROM o.address THEN 'address' END,
+    CASE WHEN t.post_code IS DISTINCT FROM o.post_code THEN 'post_code' END,
+    CASE WHEN t.email IS DISTINCT FROM o.email THEN 'email' END,
+    CASE WHEN t.username IS DISTINCT FROM o.username THEN 'username' END,
+    CASE WHEN t.registered_date IS DISTINCT FROM o.registered_date THEN 'registered_date' END,
+    CASE WHEN t.phone IS DISTINCT FROM o.phone THEN 'phone' END,
+    CASE WHEN t.picture IS DISTINCT FROM o.picture THEN 'picture' END
+       ], lambda x: x IS NOT NULL) AS differing_fields
+FROM ranked t JOIN ranked o
+  ON t.id_norm = o.id_norm AND t."partition" = o."partition" AND t.by_time = 1 AND o.by_offset = 1
+WHERE t.first_name IS DISTINCT FROM o.first_name
+   OR t.last_name IS DISTINCT FROM o.last_name
+   OR t.gender IS DISTINCT FROM o.gender
+   OR t.address IS DISTINCT FROM o.address
+   OR t.post_code IS DISTINCT FROM o.post_code
+   OR t.email IS DISTINCT FROM o.email
+   OR t.username IS DISTINCT FROM o.username
+   OR t.registered_date IS DISTINCT FROM o.registered_date
+   OR t.phone IS DISTINCT FROM o.phone
+   OR t.picture IS DISTINCT FROM o.picture
+"""
+
+# batch_upsert: the latest accepted message of each id, into an empty table.
+UPSERTED_USERS_SQL = _MERGED_USERS + """
+SELECT id_norm AS id, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture FROM latest
+"""
+
+# users_as_of: the table at 2024-04-15 00:00 UTC.
+USERS_AT_INSTANT_SQL = _DECODED_MESSAGES + """,
+latest AS (
+  SELECT * FROM accepted
+  WHERE "timestamp" <= TIMESTAMPTZ '2024-04-15 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY id_norm
+                             ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT coalesce(l.id_norm, c.id) AS id, l.id_norm IS NOT NULL AS from_topic,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.first_name ELSE c.first_name END AS first_name,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.last_name ELSE c.last_name END AS last_name,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.gender ELSE c.gender END AS gender,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.address ELSE c.address END AS address,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.post_code ELSE c.post_code END AS post_code,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.email ELSE c.email END AS email,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.username ELSE c.username END AS username,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.registered_date ELSE c.registered_date END AS registered_date,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.phone ELSE c.phone END AS phone,
+       CASE WHEN l.id_norm IS NOT NULL THEN l.picture ELSE c.picture END AS picture
+FROM created_users c FULL OUTER JOIN latest l ON c.id = l.id_norm
+"""
+
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
     "key_lookup": LATEST_ITEM_PER_REQUEST_SQL,
@@ -666,4 +820,9 @@ BY_QUERY = {
     "missing_field_report": REQUIRED_LEAF_COUNTS_SQL,
     "surrogate_id": SURROGATE_IDS_SQL,
     "format_address": ADDRESS_LINES_SQL,
+    "user_change_history": VERSION_HISTORY_SQL,
+    "field_change_log": FIELD_CHANGES_SQL,
+    "late_update_conflicts": ORDER_CONFLICTS_SQL,
+    "batch_upsert": UPSERTED_USERS_SQL,
+    "users_as_of": USERS_AT_INSTANT_SQL,
 }
