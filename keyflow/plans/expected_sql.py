@@ -782,6 +782,97 @@ SELECT coalesce(l.id_norm, c.id) AS id, l.id_norm IS NOT NULL AS from_topic,
 FROM created_users c FULL OUTER JOIN latest l ON c.id = l.id_norm
 """
 
+# flatten_profile: the twelve wire fields of each accepted response.
+_FLAT_PROFILES = """
+WITH addresses AS (""" + ADDRESS_LINES_SQL + """),
+ids AS (""" + SURROGATE_IDS_SQL + """),
+""" + _CLASSIFIED_REQUESTS.strip().removeprefix("WITH") + """,
+profiles AS (
+  SELECT c.request_id, i.id,
+       CASE json_type(c.body, '$.results[0].name.first') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].name.first') ELSE CAST(json_extract(c.body, '$.results[0].name.first') AS VARCHAR) END AS first_name,
+       CASE json_type(c.body, '$.results[0].name.last') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].name.last') ELSE CAST(json_extract(c.body, '$.results[0].name.last') AS VARCHAR) END AS last_name,
+       CASE json_type(c.body, '$.results[0].gender') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].gender') ELSE CAST(json_extract(c.body, '$.results[0].gender') AS VARCHAR) END AS gender,
+       a.address,
+       CASE json_type(c.body, '$.results[0].location.postcode') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].location.postcode') ELSE CAST(json_extract(c.body, '$.results[0].location.postcode') AS VARCHAR) END AS post_code,
+       CASE json_type(c.body, '$.results[0].email') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].email') ELSE CAST(json_extract(c.body, '$.results[0].email') AS VARCHAR) END AS email,
+       CASE json_type(c.body, '$.results[0].login.username') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].login.username') ELSE CAST(json_extract(c.body, '$.results[0].login.username') AS VARCHAR) END AS username,
+       CASE json_type(c.body, '$.results[0].dob.date') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].dob.date') ELSE CAST(json_extract(c.body, '$.results[0].dob.date') AS VARCHAR) END AS dob,
+       CASE json_type(c.body, '$.results[0].registered.date') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].registered.date') ELSE CAST(json_extract(c.body, '$.results[0].registered.date') AS VARCHAR) END AS registered_date,
+       CASE json_type(c.body, '$.results[0].phone') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].phone') ELSE CAST(json_extract(c.body, '$.results[0].phone') AS VARCHAR) END AS phone,
+       CASE json_type(c.body, '$.results[0].picture.medium') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(c.body, '$.results[0].picture.medium') ELSE CAST(json_extract(c.body, '$.results[0].picture.medium') AS VARCHAR) END AS picture
+  FROM classified c
+  JOIN addresses a ON c.request_id = a.request_id
+  JOIN ids i ON c.source = i.source AND c.seq = i.seq
+  WHERE c.reject_reason IS NULL
+)
+"""
+
+FLAT_PROFILES_SQL = _FLAT_PROFILES + """
+SELECT * FROM profiles
+"""
+
+# bounded_ingest: the flat profiles among the 1000 least request ids.
+BOUNDED_PROFILES_SQL = _FLAT_PROFILES + """
+SELECT * FROM profiles
+WHERE request_id IN (SELECT DISTINCT request_id FROM api_responses ORDER BY request_id LIMIT 1000)
+"""
+
+# expand_struct: decoded fields of each readable message with its position.
+EXPANDED_MESSAGES_SQL = _DECODED_MESSAGES + """
+SELECT "partition", "offset", "timestamp", id, first_name, last_name, gender, address, post_code, email, username, registered_date, phone, picture
+FROM decoded WHERE doc IS NOT NULL
+"""
+
+# conform_columns: each readable message in the table's columns.
+CONFORMED_MESSAGES_SQL = _DECODED_MESSAGES + """
+SELECT "partition", "offset",
+       CASE WHEN json_exists(doc, '$."id"') THEN id END AS id,
+       CASE WHEN json_exists(doc, '$."first_name"') THEN first_name END AS first_name,
+       CASE WHEN json_exists(doc, '$."last_name"') THEN last_name END AS last_name,
+       CASE WHEN json_exists(doc, '$."gender"') THEN gender END AS gender,
+       CASE WHEN json_exists(doc, '$."address"') THEN address END AS address,
+       CASE WHEN json_exists(doc, '$."post_code"') THEN post_code END AS post_code,
+       CASE WHEN json_exists(doc, '$."email"') THEN email END AS email,
+       CASE WHEN json_exists(doc, '$."username"') THEN username END AS username,
+       CASE WHEN json_exists(doc, '$."registered_date"') THEN registered_date END AS registered_date,
+       CASE WHEN json_exists(doc, '$."phone"') THEN phone END AS phone,
+       CASE WHEN json_exists(doc, '$."picture"') THEN picture END AS picture,
+       CAST(NOT json_exists(doc, '$."id"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."first_name"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."last_name"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."gender"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."address"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."post_code"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."email"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."username"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."registered_date"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."phone"') AS INTEGER)
+         + CAST(NOT json_exists(doc, '$."picture"') AS INTEGER) AS missing_columns
+FROM decoded WHERE doc IS NOT NULL
+"""
+
+# postcode_type_profile: JSON types and shapes of postcodes per country.
+POSTCODE_SHAPES_SQL = _CLASSIFIED_REQUESTS + """,
+p AS (
+  SELECT CASE json_type(body, '$.results[0].location.country') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN json_extract_string(body, '$.results[0].location.country') ELSE CAST(json_extract(body, '$.results[0].location.country') AS VARCHAR) END AS country,
+         json_type(body, '$.results[0].location.postcode') AS kind,
+         json_extract_string(body, '$.results[0].location.postcode') AS code
+  FROM classified WHERE reject_reason IS NULL
+)
+SELECT country, CAST(count(*) AS BIGINT) AS responses,
+       CAST(count(*) FILTER (WHERE kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')) AS BIGINT)
+         AS numbers,
+       CAST(count(*) FILTER (WHERE kind = 'VARCHAR' AND regexp_full_match(code, '[0-9]+')) AS BIGINT)
+         AS digit_strings,
+       CAST(count(*) FILTER (WHERE kind = 'VARCHAR' AND regexp_full_match(code, '0[0-9]+')) AS BIGINT)
+         AS leading_zero,
+       CAST(count(*) FILTER (WHERE kind NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'NULL')
+                               AND NOT (kind = 'VARCHAR' AND regexp_full_match(code, '[0-9]+')))
+            AS BIGINT) AS other_strings,
+       CAST(count(*) FILTER (WHERE kind = 'NULL') AS BIGINT) AS nulls
+FROM p GROUP BY 1
+"""
+
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
     "key_lookup": LATEST_ITEM_PER_REQUEST_SQL,
@@ -825,4 +916,9 @@ BY_QUERY = {
     "late_update_conflicts": ORDER_CONFLICTS_SQL,
     "batch_upsert": UPSERTED_USERS_SQL,
     "users_as_of": USERS_AT_INSTANT_SQL,
+    "flatten_profile": FLAT_PROFILES_SQL,
+    "bounded_ingest": BOUNDED_PROFILES_SQL,
+    "expand_struct": EXPANDED_MESSAGES_SQL,
+    "conform_columns": CONFORMED_MESSAGES_SQL,
+    "postcode_type_profile": POSTCODE_SHAPES_SQL,
 }
