@@ -873,6 +873,26 @@ SELECT country, CAST(count(*) AS BIGINT) AS responses,
 FROM p GROUP BY 1
 """
 
+# identity_clusters: connected components over shared emails and phones,
+# labelled by their least id (reachability by recursion).
+LINKED_IDS_SQL = _MERGED_USERS.replace("WITH", "WITH RECURSIVE", 1) + """,
+contact AS (
+  SELECT id, 'email:' || lower(trim(email)) AS k FROM merged WHERE trim(email) <> ''
+  UNION ALL
+  SELECT id, 'phone:' || regexp_replace(phone, '[^0-9]', '', 'g') FROM merged
+  WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7
+),
+links AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM contact a JOIN contact b ON a.k = b.k),
+reach(id, root) AS (
+  SELECT id, id FROM merged
+  UNION
+  SELECT l.dst, r.root FROM reach r JOIN links l ON r.id = l.src
+),
+labels AS (SELECT id, min(root) AS cluster_id FROM reach GROUP BY id)
+SELECT id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) AS cluster_size
+FROM labels
+"""
+
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
     "key_lookup": LATEST_ITEM_PER_REQUEST_SQL,
@@ -921,4 +941,5 @@ BY_QUERY = {
     "expand_struct": EXPANDED_MESSAGES_SQL,
     "conform_columns": CONFORMED_MESSAGES_SQL,
     "postcode_type_profile": POSTCODE_SHAPES_SQL,
+    "identity_clusters": LINKED_IDS_SQL,
 }
