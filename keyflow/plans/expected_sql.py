@@ -893,6 +893,38 @@ SELECT id, cluster_id, CAST(count(*) OVER (PARTITION BY cluster_id) AS BIGINT) A
 FROM labels
 """
 
+# schema_drift_report: leaf paths of first results (objects descended, arrays
+# not), with the number of requests holding each.
+FIRST_RESULT_PATHS_SQL = """
+WITH requests AS (SELECT DISTINCT ON (request_id) request_id, body FROM api_responses),
+docs AS (
+  SELECT request_id,
+         CASE WHEN body IS NOT NULL AND NOT regexp_full_match(body, '\\s*') AND json_valid(body)
+              THEN body END AS doc
+  FROM requests
+),
+profiles AS (
+  SELECT request_id, doc FROM docs
+  WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.results') = 'ARRAY'
+    AND json_array_length(doc, '$.results') > 0 AND json_type(doc, '$.results[0]') = 'OBJECT'
+),
+nodes AS (
+  SELECT p.request_id, t.id, t.parent, t.type, t.fullkey, t.path
+  FROM profiles p, json_tree(p.doc, '$.results[0]') t
+),
+leaves AS (
+  SELECT n.request_id, substr(n.fullkey, length('$.results[0].') + 1) AS path
+  FROM nodes n
+  WHERE n.parent IS NOT NULL
+    AND NOT contains(substr(n.path, length('$.results[0]') + 1), '[')
+    AND (n.type <> 'OBJECT' OR NOT EXISTS (
+      SELECT 1 FROM nodes c WHERE c.request_id = n.request_id AND c.parent = n.id))
+)
+SELECT path, CAST(count(DISTINCT request_id) AS BIGINT) AS requests,
+       path IN ('gender', 'name.first', 'name.last', 'location.street.number', 'location.street.name', 'location.city', 'location.state', 'location.country', 'location.postcode', 'email', 'login.username', 'dob.date', 'registered.date', 'phone', 'picture.medium') AS read
+FROM leaves GROUP BY path
+"""
+
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
     "key_lookup": LATEST_ITEM_PER_REQUEST_SQL,
@@ -942,4 +974,5 @@ BY_QUERY = {
     "conform_columns": CONFORMED_MESSAGES_SQL,
     "postcode_type_profile": POSTCODE_SHAPES_SQL,
     "identity_clusters": LINKED_IDS_SQL,
+    "schema_drift_report": FIRST_RESULT_PATHS_SQL,
 }
