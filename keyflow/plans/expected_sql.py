@@ -925,6 +925,17 @@ SELECT path, CAST(count(DISTINCT request_id) AS BIGINT) AS requests,
 FROM leaves GROUP BY path
 """
 
+# lookup_one_key: the latest version of the most requested key.
+HOT_KEY_ITEM_SQL = """
+WITH hot AS (
+  SELECT pk FROM key_requests WHERE pk IS NOT NULL
+  GROUP BY pk ORDER BY count(request_id) DESC, pk LIMIT 1
+)
+SELECT pk, arg_max_null(name, updated_at) AS name, max(updated_at) AS updated_at
+FROM todo_items WHERE pk IN (SELECT pk FROM hot)
+GROUP BY pk
+"""
+
 BY_QUERY = {
     "scan_items": LATEST_ITEMS_SQL,
     "key_lookup": LATEST_ITEM_PER_REQUEST_SQL,
@@ -975,4 +986,5 @@ BY_QUERY = {
     "postcode_type_profile": POSTCODE_SHAPES_SQL,
     "identity_clusters": LINKED_IDS_SQL,
     "schema_drift_report": FIRST_RESULT_PATHS_SQL,
+    "lookup_one_key": HOT_KEY_ITEM_SQL,
 }
