@@ -98,6 +98,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack
                    none).alias("near_items"))
 
 
+def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Rows of ``docs`` in which no passage of ``benchmark`` occurs, all columns kept.
+
+    Rows that share a doc_id go together; rows without one can't be looked up and stay.
+    """
+    leaks = find_passages(docs, benchmark, window).filter("n_hit > 0").select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+
+
 def _compare(docs: DataFrame, candidates: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Words hit and items found per document, after comparing every word of a passage."""
     per_doc = candidates.select("doc_id", "item", F.explode("starts").alias("start")).join(

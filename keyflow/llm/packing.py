@@ -35,6 +35,10 @@ CACHED_WORDS = 1_000_000
 
 LETTERS_THEN_MARKS = re.compile(r"([a-zA-Z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:-@]*)")
 
+# These separate words for Python's split, but not for tokenizers.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+BLANKS = re.compile(rf"[^\S{SEPARATORS}]+")
+
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -110,6 +114,8 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
         words = text.split()
+        if any(map(text.__contains__, SEPARATORS)):
+            words = [w for w in BLANKS.split(text) if w]
         try:
             return b"".join(map(self.ids.__getitem__, words))
         except KeyError:

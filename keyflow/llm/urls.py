@@ -34,7 +34,7 @@ def canonical(url: str | Column) -> Column:
     return F.concat(F.regexp_replace(host(url), r"^www\.", ""), F.regexp_replace(path(url), r"/+$", ""))
 
 
-def _place(key: str, blocks: int) -> list[Column]:
+def _place(key: str, blocks: int) -> tuple[list[Column], list[Column]]:
     """The block of a key, and the bit that it sets in each of the block's words."""
     block, bits = F.pmod(F.xxhash64(key), F.lit(blocks)), F.xxhash64(F.lit("bits"), key)
     bit = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned(_bits, {6 * i}) & 63 AS INT))") for i in range(4)]
@@ -56,15 +56,16 @@ def may_hold(keys: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def judge(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str = "url") -> DataFrame:
-    """Verdict on the address in each row of ``pages``, whose columns are replaced by the results.
+    """Verdict on the address in each row of ``pages``.
 
     ``rules`` has host, path and verdict (``allow`` or ``block``). A rule fits its
     host and all subdomains if the address's path starts with the rule's path; the
     longest fitting rule decides. ``listed`` has a column ``url`` of unwanted
     addresses: where no rule fits, an address with the same canonical form is
-    blocked, all others are allowed. Returns ``url``, ``host``, ``path``, ``rule``
-    (``host`` and ``path`` of the deciding rule, or NULL) and ``verdict`` for each
-    distinct address. NULL counts as an address without host and path.
+    blocked, all others are allowed. Adds ``host``, ``path``, ``rule`` (host and
+    path of the deciding rule, or NULL) and ``verdict``, in place of columns with
+    these names. NULL counts as an address without host and path. Repeated
+    addresses are judged once.
     """
     lengths = [r[0] for r in rules.select(F.length("path")).distinct().collect()]  # at most the longest path
     entries = rules.select(F.concat("host", "path").alias("key"), F.lit(True).alias("is_rule"), "verdict").union(
@@ -84,6 +85,11 @@ def judge(pages: DataFrame, rules: DataFrame, listed: DataFrame, url: str = "url
     # A rule goes before the list, a longer rule before a shorter one.
     best = hits.groupBy(F.col("url").alias("_url")).agg(F.max(F.struct(
         "is_rule", F.length("key").alias("length"), "key", "verdict")).alias("best"))
-    return urls.join(best, F.col("url") == F.col("_url"), "left").select(
-        "url", "host", "path", F.when(F.col("best.is_rule"), F.col("best.key")).alias("rule"),
-        F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
+    verdicts = urls.join(best, F.col("url") == F.col("_url"), "left").select(
+        F.col("url").alias("_url"), F.struct(
+            "host", "path", F.when(F.col("best.is_rule"), F.col("best.key")).alias("rule"),
+            F.coalesce("best.verdict", F.lit("allow")).alias("verdict")).alias("_verdict"))
+    kept = [pages[c] for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    found = verdicts["_verdict"]
+    return pages.join(verdicts, pages[url].eqNullSafe(verdicts["_url"]), "left").select(
+        *kept, *[found[c].alias(c) for c in ("host", "path", "rule", "verdict")])
