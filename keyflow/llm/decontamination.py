@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.text import ascii_lower, split_words, whole_text
+from keyflow.llm.text import ascii_lower, short_table, split_words, whole_text
 
 # Words consist of digits, a-z and any character beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -65,10 +65,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack
              .withColumn("item", F.monotonically_increasing_id()).checkpoint())
     words = docs.select("doc_id", F.posexplode(index_words("text")).alias("position", "term"))
 
-    vocabulary = items.select(F.explode("words").alias("term")).distinct()
+    vocabulary = short_table(items.select(F.explode("words").alias("term")).distinct())
     frequency = words.select("term").join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("n"))
     places = rarest_places(items, frequency, window).checkpoint()
-    postings = words.join(places.select("term").distinct(), "term").checkpoint()
+    postings = words.join(short_table(places.select("term").distinct()), "term").checkpoint()
 
     # Where each item would start, by each of its rare words; nulls keep their place.
     starts = postings.join(places, "term").groupBy("doc_id", "item").agg(F.sort_array(F.collect_set(

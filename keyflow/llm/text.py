@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Letters A-Z to lower case, every other ASCII character but digits and a-z to a blank.
@@ -15,6 +15,18 @@ WORD_BYTES = bytes(
     for b in range(256))
 
 
+# Tables of up to this many short rows (some 50 MB) are sent to every task.
+SHORT_TABLE = 500_000
+
+
+def short_table(df: DataFrame, most: int = SHORT_TABLE) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``most`` rows, else as it is.
+
+    The rows are counted, so ``df`` should be cheap to compute.
+    """
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def whole_text(text: str | Column) -> Column:
     """The text, empty where it is NULL."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
