@@ -16,7 +16,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.text import split_words, whole_text
+from keyflow.llm.text import short_table, split_words, whole_text
 
 SYMBOLS = "#*$%&|<>"
 GROUP = ["lang", "source"]
@@ -97,7 +97,7 @@ def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def _distances(rows: DataFrame, estimate: DataFrame, keys: list[str]) -> DataFrame:
     """Add the squared Mahalanobis distance of each row from its group's estimate."""
-    joined = rows.join(estimate, keys)
+    joined = rows.join(short_table(estimate), keys)
     for i, x in enumerate(STATISTICS):
         off = reduce(lambda d, k: d - F.col(f"l{i}{k}") * F.col(f"y{k}"), range(i), F.col(x) - F.col(f"m{i}"))
         joined = joined.withColumn(f"y{i}", off / F.col(f"l{i}{i}"))
@@ -114,14 +114,14 @@ def robust_estimate(rows: DataFrame) -> DataFrame:
     """
     medians = rows.groupBy(*GROUP).agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"med_{x}") for x in STATISTICS])
     off = [F.abs(F.col(x) - F.col(f"med_{x}")) / floor for x, floor in STATISTICS.items()]
-    first = rows.join(medians, GROUP).select(*rows.columns, F.greatest(*off).alias("distance"))
+    first = rows.join(short_table(medians.checkpoint()), GROUP).select(*rows.columns, F.greatest(*off).alias("distance"))
     rows = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
     keys = [*GROUP, "start"]
     near = first.withColumn("start", F.lit(0)).union(
         first.withColumn("distance", F.lit(0.0)).withColumn("start", F.lit(1)))
     for _ in range(STEPS):
-        limits = near.groupBy(*keys).agg(F.percentile_approx("distance", USED_SHARE, 1000).alias("limit"))
-        estimate = _estimate(near.join(limits, keys).filter("distance <= limit"), keys).checkpoint()
+        limits = near.groupBy(*keys).agg(F.percentile_approx("distance", USED_SHARE, 1000).alias("limit")).checkpoint()
+        estimate = _estimate(near.join(short_table(limits), keys).filter("distance <= limit"), keys).checkpoint()
         near = _distances(rows, estimate, keys)
     # Scaled so that half of the texts lie within the median distance of normal ones.
     median = near.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("median"))
@@ -141,13 +141,13 @@ def judge(docs: DataFrame, fewest_words: int = 50, most_repeated: float = 0.5) -
         (F.col("n_words") < fewest_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))).checkpoint()
     # Small groups of a language are judged together.
     sizes = stats.filter("NOT base_failed").groupBy(*GROUP).count()
-    small = sizes.filter(F.col("count") < SMALL_GROUP).select(*GROUP, F.lit(True).alias("small"))
-    passed = stats.filter("NOT base_failed").join(small, GROUP, "left").withColumn(
+    small = sizes.filter(F.col("count") < SMALL_GROUP).select(*GROUP, F.lit(True).alias("small")).checkpoint()
+    passed = stats.filter("NOT base_failed").join(short_table(small), GROUP, "left").withColumn(
         "source", F.when(F.col("small"), "small sources").otherwise(F.col("source"))).drop("small")
     estimate = robust_estimate(passed.select(*GROUP, *STATISTICS))
     scale = F.greatest(F.lit(1.0), F.col("median") / MEDIAN_DISTANCE)
-    limits = estimate.select(*GROUP, (MOST_DISTANCE * scale).alias("most"), *[c for c in estimate.columns if c[0] in "ml" and c[1].isdigit()])
-    judged = _distances(passed, limits, GROUP).join(limits.select(*GROUP, "most"), GROUP)
+    limits = estimate.checkpoint().select(*GROUP, (MOST_DISTANCE * scale).alias("most"), *[c for c in estimate.columns if c[0] in "ml" and c[1].isdigit()])
+    judged = _distances(passed, limits, GROUP).join(short_table(limits.select(*GROUP, "most")), GROUP)
     return stats.filter("base_failed").select(
         *REPORT, "base_failed", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")).union(
         judged.select(*REPORT, "base_failed", "distance", F.col("distance") <= F.col("most")))
