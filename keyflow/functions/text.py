@@ -62,8 +62,11 @@ def first_bad_byte(value: Column) -> Column:
 
 
 def decode_storage_key(key: Column) -> Column:
-    """Decode a URL-encoded object key: ``+`` is a blank, ``%XX`` a byte."""
-    return F.try_url_decode(key)
+    """Decode a URL-encoded object key: ``+`` is a blank, ``%XX`` a byte.
+
+    A percent sign that starts no such group stays as it is.
+    """
+    return F.try_url_decode(F.regexp_replace(key, "%(?![0-9A-Fa-f]{2})", "%25"))
 
 
 # Letters that Unicode does not decompose into a base letter and marks,

@@ -62,13 +62,6 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reject_reason").isNull()).withColumn("id", F.col("id_norm"))
 
 
-def accepted_messages(topic: DataFrame) -> DataFrame:
-    """Distinct accepted messages: envelope, 11 stored fields, id lower-case."""
-    return accepted(decode(distinct_messages(topic))).select(
-        "topic", "partition", "offset", "timestamp", *STORED_FIELDS
-    )
-
-
 def message_position(topic: Column, partition: Column, offset: Column) -> Column:
     return F.concat_ws(":", topic, partition.cast("string"), offset.cast("string"))
 
@@ -90,11 +83,6 @@ def conform(decoded: DataFrame, fields: list[str] = STORED_FIELDS) -> DataFrame:
     )
 
 
-def differs(a: str, b: str) -> Column:
-    """NULL-safe inequality of two columns."""
-    return ~F.col(a).eqNullSafe(F.col(b))
-
-
 def differing_fields(left: str, right: str, fields: list[str] = VALUE_FIELDS) -> Column:
     """Names of the fields whose values differ between two struct columns."""
     return F.filter(

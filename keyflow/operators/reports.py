@@ -191,10 +191,10 @@ def invalid_utf8(messages: DataFrame) -> DataFrame:
 
 
 def size_stats(messages: DataFrame) -> DataFrame:
-    size = n_bytes(F.col("value"))
+    size = F.col("n_bytes")
     return messages.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+        F.count(F.when(size.isNull(), 1)).alias("null_values"),
         F.coalesce(F.sum(size), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.min(size).alias("min_bytes"), F.max(size).alias("max_bytes"),
         F.avg(size).alias("avg_bytes"),
@@ -202,8 +202,8 @@ def size_stats(messages: DataFrame) -> DataFrame:
 
 
 def size_percentiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
-    size = n_bytes(F.col("value"))
-    g = messages.filter(F.col("value").isNotNull()).groupBy(
+    size = F.col("n_bytes")
+    g = messages.filter(size.isNotNull()).groupBy(
         F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.max(size).alias("max_bytes"),
         F.percentile_approx(size, [0.5, 0.9, 0.99], accuracy).alias("_p"))

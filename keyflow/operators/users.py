@@ -289,7 +289,7 @@ def _signatures(users: DataFrame) -> DataFrame:
     name = F.when(F.col("_f").isNotNull() & F.col("_l").isNotNull(),
                   F.concat_ws(" ", "_f", "_l"))
     sound = F.when(name.isNotNull(), F.concat_ws(" ", F.soundex("_f"), F.soundex("_l")))
-    reg = F.col("registered_date")
+    reg = F.when(F.trim("registered_date") != "", F.col("registered_date"))
     values = {
         "name_registered": F.when(reg.isNotNull(), F.concat_ws("|", name, reg)),
         "sound_registered": F.when(reg.isNotNull(), F.concat_ws("|", sound, reg)),

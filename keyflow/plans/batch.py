@@ -40,16 +40,24 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 # ---- saved API responses -------------------------------------------------
 
+# Landed copies are removed after the columns that a query needs are computed,
+# so that no body or message value is shuffled only to be compared.
+
+def landed_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every saved response with its verdict, landed copies included."""
+    return P.classify(table(spark, base, "api_responses"))
+
+
 def classified_requests(spark: SparkSession, base: str) -> DataFrame:
-    return P.classify(P.distinct_requests(table(spark, base, "api_responses")))
+    return P.distinct_requests(landed_requests(spark, base))
 
 
 def parse_response_json(spark, base):
-    return R.parse_report(classified_requests(spark, base))
+    return P.distinct_requests(R.parse_report(landed_requests(spark, base)))
 
 
 def first_result(spark, base):
-    return R.first_result_report(classified_requests(spark, base))
+    return P.distinct_requests(R.first_result_report(landed_requests(spark, base)))
 
 
 def reject_bad_responses(spark, base):
@@ -68,12 +76,12 @@ def random_surrogate_id(spark, base):
 
 
 def format_address(spark, base):
-    return classified_requests(spark, base).filter("accepted").select(
-        "request_id", P.address_line(F.col("profile")).alias("address"))
+    return P.distinct_requests(landed_requests(spark, base).filter("accepted").select(
+        "request_id", P.address_line(F.col("profile")).alias("address")))
 
 
 def flatten_profile(spark, base):
-    return P.flatten(classified_requests(spark, base))
+    return P.distinct_requests(P.flatten(landed_requests(spark, base)))
 
 
 def bounded_requests(spark, base, max_records: int = 1000) -> DataFrame:
@@ -87,7 +95,7 @@ def bounded_ingest(spark, base, max_records: int = 1000):
 
 
 def encode_wire_json(spark, base):
-    return P.encode_messages(classified_requests(spark, base))
+    return P.distinct_requests(P.encode_messages(landed_requests(spark, base)))
 
 
 def dedupe_api_responses(spark, base):
@@ -106,7 +114,7 @@ def ingest_quality_report(spark, base):
 
 def retry_outcomes(spark, base):
     responses = table(spark, base, "api_responses")
-    return R.retry_outcomes(P.classify(P.distinct_requests(responses)), R.dedupe(responses))
+    return R.retry_outcomes(P.distinct_requests(P.classify(responses)), R.dedupe(responses))
 
 
 def missing_field_report(spark, base):
@@ -135,21 +143,34 @@ def distinct_topic(spark, base) -> DataFrame:
     return M.distinct_messages(table(spark, base, "topic_messages"))
 
 
+def landed_topic(spark, base) -> DataFrame:
+    """Every decoded message, landed copies included."""
+    return M.decode(table(spark, base, "topic_messages"))
+
+
 def decoded_topic(spark, base) -> DataFrame:
-    return M.decode(distinct_topic(spark, base))
+    return M.distinct_messages(landed_topic(spark, base))
+
+
+def accepted_topic(spark, base, copies: bool = False) -> DataFrame:
+    """Messages that the consumer stores. Queries that only keep the latest of
+    each id take landed ``copies`` as well, as these change nothing there."""
+    decoded = landed_topic(spark, base) if copies else decoded_topic(spark, base)
+    return M.accepted(decoded).select("topic", "partition", "offset", "timestamp", *STORED_FIELDS)
 
 
-def accepted_topic(spark, base) -> DataFrame:
-    return M.accepted(decoded_topic(spark, base)).select(
-        "topic", "partition", "offset", "timestamp", *STORED_FIELDS)
+def sized_topic(spark, base) -> DataFrame:
+    sizes = table(spark, base, "topic_messages").select(
+        *M.POSITION, "timestamp", R.n_bytes(F.col("value")).alias("n_bytes"))
+    return M.distinct_messages(sizes)
 
 
 def bytes_to_text(spark, base):
-    return R.bytes_report(distinct_topic(spark, base))
+    return M.distinct_messages(R.bytes_report(table(spark, base, "topic_messages")))
 
 
 def invalid_utf8_messages(spark, base):
-    return R.invalid_utf8(distinct_topic(spark, base))
+    return M.distinct_messages(R.invalid_utf8(table(spark, base, "topic_messages")))
 
 
 def decode_wire_json(spark, base):
@@ -173,11 +194,11 @@ def check_uuid_key(spark, base):
 
 
 def quarantine_bad_messages(spark, base):
-    return M.quarantine(decoded_topic(spark, base))
+    return M.distinct_messages(M.quarantine(landed_topic(spark, base)))
 
 
 def merged_users(spark, base) -> DataFrame:
-    return U.merge(table(spark, base, "created_users"), accepted_topic(spark, base))
+    return U.merge(table(spark, base, "created_users"), accepted_topic(spark, base, copies=True))
 
 
 def final_users(spark, base) -> DataFrame:
@@ -206,7 +227,7 @@ def identity_clusters(spark, base):
 
 def batch_upsert(spark, base):
     empty = spark.createDataFrame([], USER_TABLE)
-    return U.merge(empty, accepted_topic(spark, base)).select(*STORED_FIELDS)
+    return U.merge(empty, accepted_topic(spark, base, copies=True)).select(*STORED_FIELDS)
 
 
 def snapshot_diff(spark, base):
@@ -214,7 +235,7 @@ def snapshot_diff(spark, base):
 
 
 def users_as_of(spark, base, instant: str = "2024-04-15 00:00:00"):
-    return U.as_of(table(spark, base, "created_users"), accepted_topic(spark, base), instant)
+    return U.as_of(table(spark, base, "created_users"), accepted_topic(spark, base, copies=True), instant)
 
 
 def user_change_history(spark, base):
@@ -266,11 +287,11 @@ def approx_distinct_users_per_day(spark, base):
 
 
 def message_size_stats(spark, base):
-    return R.size_stats(distinct_topic(spark, base))
+    return R.size_stats(sized_topic(spark, base))
 
 
 def approx_message_size_percentiles(spark, base):
-    return R.size_percentiles(distinct_topic(spark, base))
+    return R.size_percentiles(sized_topic(spark, base))
 
 
 def replay_detection(spark, base):

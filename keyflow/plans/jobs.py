@@ -15,15 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import messages as M
-from keyflow.operators import objects as O
 from keyflow.operators.reports import dedupe
 from keyflow.schemas import OBJECT_EVENT, USER_TABLE
-from keyflow.session import configure, job_dir
+from keyflow.session import configure, job_dir, make_folder
 from keyflow.sources import tables as T
 from keyflow.sources.http import (
     dry_run_transport,
     fetch_profiles,
-    post_deliveries,
     replay_transport,
     saved_requests,
 )
@@ -75,7 +73,8 @@ def new_target(spark: SparkSession, name: str = "created_users",
 
 
 def ensure_target(spark: SparkSession, paths: IngestPaths) -> None:
-    """Create the namespace, keyed table and both rejects tables if absent."""
+    """Create the namespace, topic folder, keyed table and rejects tables if absent."""
+    make_folder(spark, paths.topic)
     T.ensure_user_table(spark, paths.table, f"{paths.root}/table")
     T.ensure_rejects_table(spark, paths.producer_rejects, f"{paths.root}/rejects/produce")
     T.ensure_rejects_table(spark, paths.consumer_rejects, f"{paths.root}/rejects/consume")
@@ -225,7 +224,7 @@ def batch_upsert_table(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     paths = new_target(spark)
     ensure_target(spark, paths)
-    consume_batch(read_topic(spark, base, TOPIC_FILE), 0, paths.table, paths.consumer_rejects)
+    consume_batch(read_topic(spark, base, TOPIC_FILE), paths.table, paths.consumer_rejects)
     return T.scan(spark, paths.table)
 
 
@@ -235,7 +234,7 @@ def compact_users_table(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
     paths = new_target(spark)
     load_existing(spark, base, paths)
-    consume_batch(read_topic(spark, base, TOPIC_FILE), 0, paths.table,
+    consume_batch(read_topic(spark, base, TOPIC_FILE), paths.table,
                   paths.consumer_rejects, keep_history=True)
     return T.compact(spark, paths.table, f"{paths.root}/compacted")
 
@@ -300,12 +299,16 @@ def forward_object_events(spark: SparkSession, base: str, url: str = "http://loc
 def forward_events(spark: SparkSession, base: str, url: str = "http://localhost/events",
                    headers: dict | None = None, transport=None,
                    bucket: str = "landing-zone-a", folder: str = "incoming") -> DataFrame:
-    """Batch forwarder: the deliveries of every distinct in-scope payload."""
+    """Batch forwarder: the deliveries of every distinct in-scope payload.
+
+    All are sent before this returns; the result is the written delivery log.
+    """
     configure(spark)
     events = spark.read.schema(OBJECT_EVENT).parquet(f"{base.rstrip('/')}/{EVENTS_FILE}")
-    todo = O.in_scope_payloads(events, bucket, folder)
-    return post_deliveries(todo, url, headers, transport or dry_run_transport()).select(
-        "idempotency_key", "first_event_id", "body")
+    log = f"{job_dir(spark, 'forwarder')}/log"
+    forwarding.forward_batch(events, T.once_label(), log, url, headers,
+                             transport or dry_run_transport(), bucket, folder)
+    return forwarding.read_deliveries(spark, log).select("idempotency_key", "first_event_id", "body")
 
 
 def api_source(spark: SparkSession, base: str, url: str = "http://localhost/api/",

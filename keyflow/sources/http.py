@@ -93,9 +93,9 @@ def fetch_profiles(
 ) -> DataFrame:
     """Fetch one response per (source, seq) row of ``requests``.
 
-    Returns every attempt, like the saved response table: ``status`` NULL
-    when no response came, ``error`` set for transport failures and error
-    statuses. Retries are bounded; the last attempt's outcome stands.
+    Returns the last attempt of each, numbered from 1: ``status`` NULL when no
+    response came, ``error`` set for transport failures and error statuses.
+    Retries are bounded.
     Spread ``requests`` over as many partitions as parallel calls wanted.
     """
     transport = transport or urllib_transport()
@@ -105,10 +105,11 @@ def fetch_profiles(
             out = []
             for row in pdf.to_dict("records"):
                 request = {"method": "GET", "url": url, "headers": {}, "row": row}
-                for attempt, status, text, error, ms in _call(transport, request, retries, backoff):
-                    out.append((row["source"], row["seq"], attempt,
-                                datetime.now(timezone.utc).replace(tzinfo=None),
-                                status, ms, text, error))
+                *_, last = _call(transport, request, retries, backoff)
+                attempt, status, text, error, ms = last
+                out.append((row["source"], row["seq"], attempt,
+                            datetime.now(timezone.utc).replace(tzinfo=None),
+                            status, ms, text, error))
             yield pd.DataFrame(out, columns=["source", "seq", "attempt", "fetched_at",
                                              "status", "elapsed_ms", "body", "error"]).astype(
                 {"status": "Int32", "elapsed_ms": "Int32", "attempt": "int32"})

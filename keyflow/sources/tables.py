@@ -7,8 +7,9 @@ that partition (dynamic partition overwrite), so a replayed micro-batch adds
 nothing. Readers resolve the latest version per key. ``compact`` rewrites the
 resolved rows to a new location so reads stop slowing as history grows.
 
-Only one writer per table may run at a time; labels carry the writer's
-micro-batch id, so two writers sharing a label would replace each other.
+A label names its writer as well as the micro-batch, so writers never replace
+each other's rows: a stream by its query id, which its checkpoint keeps over
+restarts, and a one-off write by a fresh id.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ REJECT_COLUMNS_DDL = (
     "`stage` STRING, `source_position` STRING, `reject_reason` STRING, `raw` BINARY")
 
 
-def batch_label(batch_id: int) -> str:
-    """Sortable commit label of a micro-batch."""
-    return f"b{batch_id:012d}"
+def batch_label(writer: str, batch_id: int) -> str:
+    """Commit label of a writer's micro-batch; later batches sort after earlier ones."""
+    return f"b{batch_id:012d}-{writer}"
 
 
 def once_label(prefix: str = "batch") -> str:
@@ -43,6 +44,8 @@ def once_label(prefix: str = "batch") -> str:
 
 
 def _create(spark: SparkSession, name: str, columns_ddl: str, location: str) -> None:
+    if spark.catalog.tableExists(name):
+        return
     namespace = name.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     spark.sql(

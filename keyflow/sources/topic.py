@@ -2,9 +2,9 @@
 
 A topic folder is plain Parquet with the seven envelope columns, one
 subfolder ``commit=<label>`` per producer micro-batch. Rewriting a batch
-after a failure replaces its subfolder, so a replay adds no copies. Only
-one producer may write to a topic folder at a time: offsets are derived
-from the producer's batch id.
+after a failure replaces its subfolder, so a replay adds no copies. Each
+message's offset is the id of the request that it came from: distinct, the
+same after a replay and growing with the requests, but with gaps.
 """
 
 from __future__ import annotations
@@ -12,15 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.ordered import offset_bucket, running_total
 from keyflow.schemas import ENVELOPE, TOPIC
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
-# Offsets of one producer batch start at batch_id * 2**33, so offsets grow
-# with the batch and stay dense within it.
-BATCH_OFFSET_SHIFT = 33
-
 
 def read_topic(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Batch read of a topic folder (or one landed file through ``glob``)."""
@@ -67,35 +62,23 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str = TOPIC,
 
 def assign_positions(
     messages: DataFrame,
-    batch_id: int,
     partitions: int,
     key: str = "id",
-    order: str = "request_id",
+    offset: str = "request_id",
     topic: str = TOPIC,
 ) -> DataFrame:
     """Give each message its envelope: partition, offset and constants.
 
-    ``messages`` holds ``value``, ``timestamp`` and the ``key`` and ``order``
-    columns. All messages of one key go to one partition (a hash of the key),
-    so a key's versions keep their order. Within a partition of this batch the
-    offsets follow ``order``, which makes a rewritten batch byte-identical.
+    ``messages`` holds ``value``, ``timestamp`` and the ``key`` and ``offset``
+    columns, the latter distinct. All messages of one key go to one partition
+    (a hash of the key), so a key's versions keep their order.
     """
-    part = F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int")
-    with_part = messages.withColumn("partition", part)
-    # Dense offsets by a running count per partition in ``order``, windowed
-    # per block of ``order`` values so no single task takes a whole partition.
-    counted = running_total(with_part, ["partition"], [order], F.lit(1),
-                            offset_bucket(F.col(order)), "_n")
-    base = F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_OFFSET_SHIFT)
-    return counted.select(
-        "*",
-        (base + F.col("_n") - 1).cast("bigint").alias("offset"),
-    ).select(
+    return messages.select(
         F.lit(None).cast("binary").alias("key"),
         "value",
         F.lit(topic).alias("topic"),
-        "partition",
-        "offset",
+        F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int").alias("partition"),
+        F.col(offset).cast("bigint").alias("offset"),
         F.col("timestamp").cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

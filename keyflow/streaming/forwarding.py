@@ -4,32 +4,27 @@ Each micro-batch keeps the in-scope payloads, drops those already in the
 delivery log, POSTs the rest and records them in the log under the batch's
 commit label. A batch replayed after a failure finds its own earlier log
 entries replaced, resends the same idempotency keys and leaves one log
-row per payload, so deliveries are exactly once in effect.
+row per payload, so deliveries are exactly once in effect. A payload that is
+seen again is only noted, so that the log knows its least event id whatever
+the order of arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators import objects as O
+from keyflow.session import path_exists
 from keyflow.sources.http import Transport, post_deliveries
-from keyflow.sources.tables import COMMIT, batch_label
-from keyflow.streaming.ingest import StreamSettings
-
-
-def _delivered_keys(spark: SparkSession, log_path: str, before: str) -> DataFrame | None:
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:  # no delivery yet: the log folder does not exist
-        return None
-    return log.filter(F.col(COMMIT) < before).select("idempotency_key")
+from keyflow.sources.tables import COMMIT
+from keyflow.streaming.ingest import StreamSettings, start_batches
 
 
 def forward_batch(
     events: DataFrame,
-    batch_id: int,
+    label: str,
     log_path: str,
     url: str,
     headers: dict | None = None,
@@ -38,13 +33,18 @@ def forward_batch(
     folder: str = "incoming",
     retries: int = 3,
 ) -> None:
-    label = batch_label(batch_id)
-    todo = O.in_scope_payloads(events, bucket, folder)
-    seen = _delivered_keys(events.sparkSession, log_path, label)
-    if seen is not None:
-        todo = todo.join(seen, "idempotency_key", "left_anti")
-    sent = post_deliveries(todo, url, headers, transport, retries)
-    sent.write.mode("overwrite").parquet(f"{log_path}/{COMMIT}={label}")
+    """Send the payloads that no other batch has sent, and log all of this batch."""
+    spark = events.sparkSession
+    todo, out = O.in_scope_payloads(events, bucket, folder), f"{log_path}/{COMMIT}={label}"
+    if path_exists(spark, log_path):
+        sent = spark.read.parquet(log_path).filter(F.col(COMMIT) != label).select("idempotency_key").distinct()
+        todo, again = todo.join(sent, "idempotency_key", "left_anti"), todo.join(sent, "idempotency_key", "left_semi")
+        again = again.select("idempotency_key", "first_event_id", "body",
+                             F.lit(None).cast("int").alias("status"), F.lit(0).alias("attempts")).checkpoint()
+        rows = post_deliveries(todo, url, headers, transport, retries).unionByName(again)
+    else:
+        rows = post_deliveries(todo, url, headers, transport, retries)
+    rows.write.mode("overwrite").parquet(out)
 
 
 def start_forwarder(
@@ -56,17 +56,16 @@ def start_forwarder(
     transport: Transport | None = None,
     bucket: str = "landing-zone-a",
     folder: str = "incoming",
-):
-    """Start forwarding a stream of object notifications (read in event_id order)."""
-    def handler(df: DataFrame, batch_id: int) -> None:
-        forward_batch(df, batch_id, log_path, url, headers, transport, bucket, folder)
+) -> StreamingQuery:
+    """Start forwarding a stream of object notifications."""
+    def handler(df: DataFrame, _: int, label: str) -> None:
+        forward_batch(df, label, log_path, url, headers, transport, bucket, folder)
 
-    writer = (events.writeStream.foreachBatch(handler)
-              .option("checkpointLocation", settings.checkpoint))
-    writer = (writer.trigger(availableNow=True) if settings.available_now
-              else writer.trigger(processingTime=settings.interval))
-    return writer.start()
+    return start_batches(events, handler, settings)
 
 
 def read_deliveries(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).drop(COMMIT)
+    """One row per payload sent, with its least event id."""
+    return spark.read.parquet(log_path).groupBy("idempotency_key").agg(
+        F.min("first_event_id").alias("first_event_id"), F.first("body").alias("body"),
+        F.max("status").alias("status"), F.max("attempts").alias("attempts"))

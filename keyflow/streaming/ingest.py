@@ -11,6 +11,7 @@ the outcome does not depend on batch sizes or restarts.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -44,8 +45,26 @@ class StreamSettings:
     query_name: str | None = None
 
 
-def _start(stream: DataFrame, handler, settings: StreamSettings) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(handler).outputMode("append")
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id under which a checkpoint's query runs, the same after every restart."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int, str], None],
+                  settings: StreamSettings, mode: str = "append") -> StreamingQuery:
+    """Run ``handler(batch, batch_id, label)`` on every micro-batch of a stream.
+
+    The commit label is the same when a batch is repeated after a failure and
+    differs from those of all other batches and streams.
+    """
+    writer_id: list[str] = []
+
+    def labelled(df: DataFrame, batch_id: int) -> None:
+        if not writer_id:
+            writer_id.append(query_id(df.sparkSession, settings.checkpoint))
+        handler(df, batch_id, T.batch_label(writer_id[0], batch_id))
+
+    writer = (stream.writeStream.foreachBatch(labelled).outputMode(mode)
               .option("checkpointLocation", settings.checkpoint))
     if settings.query_name:
         writer = writer.queryName(settings.query_name)
@@ -60,7 +79,7 @@ def _start(stream: DataFrame, handler, settings: StreamSettings) -> StreamingQue
 
 def produce_batch(
     responses: DataFrame,
-    batch_id: int,
+    label: str,
     topic_path: str,
     rejects_table: str,
     partitions: int = 1,
@@ -68,7 +87,6 @@ def produce_batch(
     """Validate one batch of responses and publish the accepted ones."""
     classified = P.classify(responses).persist()
     try:
-        label = T.batch_label(batch_id)
         T.write_rejects(P.rejects(classified, "produce"), rejects_table, label)
         msgs = classified.filter("accepted").select(
             "request_id",
@@ -76,7 +94,7 @@ def produce_batch(
             P.wire_message(F.col("profile"), F.col("source"), F.col("seq")).alias("value"),
             F.col("fetched_at").alias("timestamp"),
         )
-        write_topic_batch(assign_positions(msgs, batch_id, partitions), topic_path, label)
+        write_topic_batch(assign_positions(msgs, partitions), topic_path, label)
     finally:
         classified.unpersist()
 
@@ -95,21 +113,20 @@ def start_producer(
     """
     distinct = responses.dropDuplicates(["request_id"])
 
-    def handler(df: DataFrame, batch_id: int) -> None:
-        produce_batch(df, batch_id, topic_path, rejects_table, partitions)
+    def handler(df: DataFrame, _: int, label: str) -> None:
+        produce_batch(df, label, topic_path, rejects_table, partitions)
 
-    return _start(distinct, handler, settings)
+    return start_batches(distinct, handler, settings)
 
 
 # ---- consumer --------------------------------------------------------------
 
 def consume_batch(
     envelopes: DataFrame,
-    batch_id: int,
     table: str,
     rejects_table: str,
+    label: str | None = None,
     reads_path: str | None = None,
-    after_write: BatchHook | None = None,
     keep_history: bool = False,
 ) -> None:
     """Decode one batch of messages and upsert the accepted ones by id.
@@ -117,12 +134,12 @@ def consume_batch(
     Only each id's greatest (timestamp, partition, offset) message of the
     batch is written, unless ``keep_history`` keeps every accepted message;
     readers resolve across batches the same way, so the table does not
-    depend on how messages are split into batches. Also usable on a static
-    DataFrame as a one-off batch upsert.
+    depend on how messages are split into batches. Without a ``label`` the
+    batch is a one-off upsert, which replaces no earlier write.
     """
+    label = label or T.once_label()
     decoded = M.decode(envelopes).persist()
     try:
-        label = T.batch_label(batch_id)
         T.write_rejects(M.quarantine(decoded), rejects_table, label)
         accepted = M.accepted(decoded)
         winners = accepted if keep_history else latest_per_key(
@@ -139,8 +156,6 @@ def consume_batch(
             (decoded.groupBy("topic", "partition", "offset")
              .agg(F.count(F.lit(1)).cast("int").alias("rows"))
              .write.mode("overwrite").parquet(f"{reads_path}/commit={label}"))
-        if after_write:
-            after_write(batch_id)
     finally:
         decoded.unpersist()
 
@@ -159,10 +174,12 @@ def start_consumer(
     rows each position had, to audit exactly-once processing.
     ``after_write`` is called after a batch's writes and before its commit.
     """
-    def handler(df: DataFrame, batch_id: int) -> None:
-        consume_batch(df, batch_id, table, rejects_table, reads_path, after_write)
+    def handler(df: DataFrame, batch_id: int, label: str) -> None:
+        consume_batch(df, table, rejects_table, label, reads_path)
+        if after_write:
+            after_write(batch_id)
 
-    return _start(envelopes, handler, settings)
+    return start_batches(envelopes, handler, settings)
 
 
 def run_until_done(query: StreamingQuery, seconds: float | None = None) -> StreamingQuery:
@@ -181,5 +198,5 @@ def committed_labels(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Commit labels of the batches a query's checkpoint records as committed."""
     files = spark.read.text(f"{checkpoint.rstrip('/')}/commits").select(
         F.regexp_extract(F.input_file_name(), r"/([0-9]+)$", 1).alias("_b"))
-    return files.filter(F.col("_b") != "").select(
-        F.format_string("b%012d", F.col("_b").cast("bigint")).alias(T.COMMIT)).distinct()
+    label = F.format_string(f"b%012d-{query_id(spark, checkpoint)}", F.col("_b").cast("bigint"))
+    return files.filter(F.col("_b") != "").select(label.alias(T.COMMIT)).distinct()

@@ -16,21 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.operators import messages as M
 from keyflow.operators import objects as O
 from keyflow.operators.ordered import latest_per_key
-from keyflow.sources.tables import COMMIT, batch_label
-from keyflow.streaming.ingest import StreamSettings
+from keyflow.sources.tables import COMMIT
+from keyflow.streaming.ingest import StreamSettings, start_batches
 
 
 def _start_updates(agg: DataFrame, out_path: str, settings: StreamSettings) -> StreamingQuery:
-    def handler(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_path}/{COMMIT}={batch_label(batch_id)}")
-
-    writer = (agg.writeStream.outputMode("update").foreachBatch(handler)
-              .option("checkpointLocation", settings.checkpoint))
-    if settings.query_name:
-        writer = writer.queryName(settings.query_name)
-    writer = (writer.trigger(availableNow=True) if settings.available_now
-              else writer.trigger(processingTime=settings.interval))
-    return writer.start()
+    def handler(df: DataFrame, _: int, label: str) -> None:
+        df.write.mode("overwrite").parquet(f"{out_path}/{COMMIT}={label}")
+
+    return start_batches(agg, handler, settings, "update")
 
 
 def read_updates(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:

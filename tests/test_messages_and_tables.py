@@ -95,9 +95,9 @@ def test_upsert_is_independent_of_batches_and_replays(spark):
     early = topic(spark, [envelope(1, wire(UID, "Old"), seconds=10),
                           envelope(2, wire(UID.upper(), "Same-time-higher-offset"), seconds=50,
                                    partition=0)])
-    consume_batch(late, 0, name, rejects)
-    consume_batch(early, 1, name, rejects)
-    consume_batch(early, 1, name, rejects)
+    consume_batch(late, name, rejects)
+    consume_batch(early, name, rejects, "b1")
+    consume_batch(early, name, rejects, "b1")
     rows = T.scan(spark, name).collect()
     assert len(rows) == 1
     assert rows[0].id == UID and rows[0].first_name == "Newest"
@@ -108,7 +108,7 @@ def test_upsert_is_independent_of_batches_and_replays(spark):
 
 def test_ensure_table_keeps_existing_rows(spark):
     name, rejects = new_table(spark)
-    consume_batch(topic(spark, [envelope(1, wire(UID))]), 0, name, rejects)
+    consume_batch(topic(spark, [envelope(1, wire(UID))]), name, rejects)
     root = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'")
     location = root.collect()[0].data_type
     T.ensure_user_table(spark, name, location)
