@@ -120,10 +120,9 @@ def time_boxed_ingest(spark: SparkSession, base: str, seconds: float = 60.0,
                       max_files_per_trigger: int | None = 1) -> DataFrame:
     """Producer run bounded by wall-clock time.
 
-    The producer reads available input batch by batch and is stopped when
-    ``seconds`` have passed; a batch cut short is replayed by the next run
-    from the checkpoint. Returns the messages published, with the run's
-    reject count as a column.
+    The producer reads available input batch by batch. When ``seconds`` have
+    passed it finishes the current batch and stops; the next run on the same
+    checkpoint goes on from there. Returns the messages published.
     """
     configure(spark)
     paths = new_target(spark, "time_boxed")

@@ -183,11 +183,16 @@ def start_consumer(
 
 
 def run_until_done(query: StreamingQuery, seconds: float | None = None) -> StreamingQuery:
-    """Wait for an available-now query to finish (or ``seconds`` to pass),
-    then stop it. Raises the query's error, if any."""
+    """Wait for an available-now query to finish. After ``seconds`` it is
+    stopped once its current batch is committed, so every run makes progress.
+    Raises the query's error, if any."""
     if seconds is None:
         query.awaitTermination()
     elif not query.awaitTermination(seconds):
+        finished = (query.lastProgress or {}).get("batchId")
+        while (query.lastProgress or {}).get("batchId") == finished:
+            if query.awaitTermination(0.2):
+                break
         query.stop()
     if query.exception():
         raise query.exception()

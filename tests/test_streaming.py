@@ -54,6 +54,10 @@ def test_of_answers_fetched_together_the_greater_request_wins(spark, order):
     assert [r.first_name for r in users.collect()] == ["name2"]
 
 
+def test_a_time_limit_shorter_than_a_batch_still_makes_progress(spark, sf_small):
+    assert jobs.time_boxed_ingest(spark, sf_small, seconds=0.01).count() > 0
+
+
 def notification(event_id, key):
     record = {"event": "object_created", "time": "2024-03-01T00:00:00Z", "bucket": "landing-zone-a",
               "key": f"incoming/{key}", "size": 1, "etag": "e", "sequencer": "01"}
