@@ -1,6 +1,6 @@
 """Language-model scores by prediction by partial matching, and word frequencies.
 
-The model is a trie of byte contexts up to three bytes long with the bytes that
+The model is a trie of byte contexts up to four bytes long with the bytes that
 followed each. A byte is predicted from the longest known context; if it never
 followed there, an escape is paid and the next shorter context decides, with
 the bytes that the longer one knew ruled out. Counts are taken over the whole
@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from keyflow.llm.text import whole_text
 
-ORDER = 3
+ORDER = 4
 TRIE_SHARE = 1e-6
 WORD_SHARE = 1e-6
 END_OF_TEXT = 0  # stands for the hash of the token that ends each text
@@ -47,9 +47,9 @@ def word_hashes(data: bytes) -> np.ndarray:
 def grams(data: bytes) -> np.ndarray:
     """For each byte a number made of the ``ORDER`` bytes before it and itself."""
     b = np.frombuffer(bytes(ORDER) + data, np.uint8)
-    code = np.zeros(len(data), np.uint32)
+    code = np.zeros(len(data), np.uint64)
     for back in range(ORDER + 1):
-        code = (code << np.uint32(8)) | b[back:back + len(data)]
+        code = (code << np.uint64(8)) | b[back:back + len(data)]
     return code
 
 
@@ -67,21 +67,26 @@ class Trie:
         """``counts[k]``: grams of k context bytes and a byte, and how often each was seen."""
         self.grams, self.n, self.contexts, self.levels = {}, {}, {}, {}
         for k in range(ORDER + 1):
-            keys, n = counts.get(k, (np.zeros(0, np.uint32), np.zeros(0)))
+            keys, n = counts.get(k, (np.zeros(0, np.uint64), np.zeros(0)))
             order = np.argsort(keys)
-            self.grams[k], self.n[k] = keys[order].astype(np.uint32), n[order].astype(float)
-            context, at = np.unique(self.grams[k] >> np.uint32(8), return_inverse=True)
+            self.grams[k], self.n[k] = keys[order].astype(np.uint64), n[order].astype(float)
+            context, at = np.unique(self.grams[k] >> np.uint64(8), return_inverse=True)
             total, kinds = np.bincount(at, self.n[k], len(context)), np.bincount(at, minlength=len(context))
             # What the next shorter context says of the bytes known here, to rule them out there.
             known_n, known_kinds = np.zeros(len(context)), np.zeros(len(context))
+            # Escapes weigh as much as the kinds of bytes seen here, and as the times when
+            # none of those followed: the text ended, or the byte was too rare to be kept.
+            escapes = kinds.astype(float)
             if k:
-                shorter, there = self._find(self.grams[k - 1], self.grams[k] & np.uint32((1 << 8 * k) - 1))
+                shorter, there = self._find(self.grams[k - 1], self.grams[k] & np.uint64((1 << 8 * k) - 1))
                 known_n = np.bincount(at, np.where(there, self.n[k - 1][shorter], 0), len(context))
                 known_kinds = np.bincount(at, there, len(context))
+                itself, there = self._find(self.grams[k - 1], context)
+                escapes += np.where(there, np.maximum(0, self.n[k - 1][itself] - total), 0) if len(self.grams[k - 1]) else 0
             self.contexts[k] = context
-            self.levels[k] = total, kinds, known_n, known_kinds
+            self.levels[k] = total, escapes, known_n, known_kinds
             if k == ORDER:  # what most bytes cost
-                self.direct = np.log10(self.n[k] / (total + kinds)[at])
+                self.direct = np.log10(self.n[k] / (total + escapes)[at])
 
     @staticmethod
     def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,15 +103,15 @@ class Trie:
         out[left] = 0
         ruled_n, ruled_kinds = np.zeros(len(left)), np.zeros(len(left))
         for k in range(ORDER, -1, -1):
-            gram = codes[left] & np.uint32((1 << 8 * (k + 1)) - 1)
+            gram = codes[left] & np.uint64((1 << 8 * (k + 1)) - 1)
             at, found = self._find(self.grams[k], gram)
-            context, known = self._find(self.contexts[k], gram >> np.uint32(8))
+            context, known = self._find(self.contexts[k], gram >> np.uint64(8))
             if not known.any():
                 continue
-            total, kinds, next_n, next_kinds = (x[context] for x in self.levels[k])
-            kinds_left = kinds - ruled_kinds
-            all_n = total - ruled_n + kinds_left
-            n = np.where(found, self.n[k][at], kinds_left)
+            total, escapes, next_n, next_kinds = (x[context] for x in self.levels[k])
+            escapes_left = escapes - ruled_kinds
+            all_n = total - ruled_n + escapes_left
+            n = np.where(found, self.n[k][at], escapes_left)
             paid = known & (n > 0)  # no escape is paid where every byte was ruled out
             out[left[paid]] += np.log10(n[paid] / all_n[paid])
             ruled_n = np.where(known, next_n, ruled_n)[~found]
@@ -126,7 +131,7 @@ class Trie:
 def count_corpus(docs: DataFrame) -> DataFrame:
     """How often each gram (kind 0) and word (kind 1) occurs in ``docs`` (text): kind, key, n."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = [(np.zeros(0, t), np.zeros(0, np.int64)) for t in (np.uint32, np.int64)]
+        totals = [(np.zeros(0, t), np.zeros(0, np.int64)) for t in (np.uint64, np.int64)]
         waiting, size = ([], []), 0
 
         def flush():

@@ -55,7 +55,9 @@ def test_languages_of_plain_and_mixed_texts(spark, vocabularies):
 
 
 def plain_ppm(counts, data):
-    """Log10 probability by the textbook recipe: longest context first, escapes, exclusion."""
+    """Log10 probability by the textbook recipe: longest context first, escapes, exclusion.
+
+    Escapes count the kinds of bytes after a context and the times when none followed."""
     total, padded = 0.0, bytes(ppm.ORDER) + data
     for at in range(ppm.ORDER, len(padded)):
         ruled_out = set()
@@ -64,9 +66,12 @@ def plain_ppm(counts, data):
             if not after:
                 continue
             left = {b: n for b, n in after.items() if b not in ruled_out}
-            if left:
-                all_n = sum(left.values()) + len(left)
-                total += math.log10(left.get(padded[at], len(left)) / all_n)
+            context = padded[at - k:at]
+            followed = counts[k - 1].get(context[:-1], {}).get(context[-1], 0) if k else 0
+            escapes = len(left) + max(0, followed - sum(after.values()))
+            if escapes:
+                all_n = sum(left.values()) + escapes
+                total += math.log10(left.get(padded[at], escapes) / all_n)
             if padded[at] in left:
                 break
             ruled_out |= set(after)
