@@ -62,6 +62,12 @@ def array_size(v: Column) -> Column:
     return F.size(_get(v, "$", "array<variant>"))
 
 
+def only_object(v: Column) -> Column:
+    """The object in an array that holds nothing else; NULL for any other value."""
+    first = _get(v, "$[0]")
+    return F.when((array_size(v) == 1) & is_object(first), first)
+
+
 def as_text(v: Column) -> Column:
     """Text of a JSON value.
 

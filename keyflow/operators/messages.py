@@ -12,6 +12,9 @@ from keyflow.schemas import STORED_FIELDS, VALUE_FIELDS
 
 POSITION = ["topic", "partition", "offset"]
 
+# An id anywhere in a text; the lookahead finds overlapping ones as well.
+ID_ANYWHERE = r"(?=([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}))"
+
 # Reasons the consumer sets a message aside, in the order they are tested.
 MESSAGE_REJECT_REASONS = ["null_value", "invalid_utf8", "corrupt_json", "bad_id"]
 
@@ -21,13 +24,16 @@ def distinct_messages(topic: DataFrame) -> DataFrame:
     return topic.dropDuplicates(POSITION)
 
 
-def decode(messages: DataFrame, fields: list[str] = STORED_FIELDS) -> DataFrame:
+def decode(messages: DataFrame, fields: list[str] = STORED_FIELDS, repair: bool = False) -> DataFrame:
     """Decode each message value into text fields.
 
     Adds ``valid_utf8``, ``corrupt``, the decoded ``fields`` (NULL when
     corrupt), ``id_norm``, ``valid_id`` and ``reject_reason``. A value is
     corrupt when it is NULL, not UTF-8, not exactly one JSON value or not a
     JSON object. Keys are matched exactly; dob and unknown keys are dropped.
+
+    With ``repair`` an array of exactly one object is read as that object, and
+    blanks, tabs and line breaks around an id are ignored in ``id_norm``.
     """
     ok = valid_utf8(F.col("value"))
     text = F.when(ok, raw_text(F.col("value")))
@@ -35,6 +41,9 @@ def decode(messages: DataFrame, fields: list[str] = STORED_FIELDS) -> DataFrame:
         "*", ok.alias("valid_utf8"),
         F.inline(F.array(F.struct(J.parse_exact(text).alias("_doc")))),
     )
+    if repair:
+        doc = F.coalesce(J.only_object(F.col("_doc")), F.col("_doc"))
+        df = df.select(*messages.columns, "valid_utf8", F.inline(F.array(F.struct(doc.alias("_doc")))))
     # The object test and each field's value are computed once per row
     # (inside a one-row generator) and then read twice.
     parts = F.struct(F.coalesce(J.is_object(F.col("_doc")), F.lit(False)).alias("_obj"),
@@ -47,6 +56,8 @@ def decode(messages: DataFrame, fields: list[str] = STORED_FIELDS) -> DataFrame:
         *[F.when(is_obj, F.col(f"_v_{f}").isNotNull()).alias(f"_has_{f}") for f in fields],
     )
     id_norm = normalize_key(F.col("id"))
+    if repair:
+        id_norm = F.regexp_replace(id_norm, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
     df = df.withColumn("id_norm", id_norm).withColumn("valid_id", is_uuid_key(id_norm))
     return df.withColumn(
         "reject_reason",
@@ -62,6 +73,13 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reject_reason").isNull()).withColumn("id", F.col("id_norm"))
 
 
+def named_ids(decoded: DataFrame) -> Column:
+    """Every id that stands anywhere in a message's bytes, or that it decodes to, in lower case."""
+    text = F.lower(F.decode("value", "ISO-8859-1"))
+    written = F.coalesce(F.regexp_extract_all(text, F.lit(ID_ANYWHERE), F.lit(1)), F.array().cast("array<string>"))
+    return F.array_union(written, F.when(F.col("valid_id"), F.array("id_norm")).otherwise(F.array().cast("array<string>")))
+
+
 def message_position(topic: Column, partition: Column, offset: Column) -> Column:
     return F.concat_ws(":", topic, partition.cast("string"), offset.cast("string"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import fold_name
 from keyflow.operators.messages import differing_fields
+from keyflow.operators.responses import NULL_PART_TEXT
 from keyflow.operators.graph import components, with_component_size
 from keyflow.operators.ordered import (
     hour_bucket,
@@ -179,6 +180,32 @@ def profiles_by_country(users: DataFrame) -> DataFrame:
     )
 
 
+def typed_users(users: DataFrame) -> DataFrame:
+    """Users with their address in parts and a real registration time.
+
+    An address has its country, state and city after the last three ``', '``, the
+    street before them, and a street its number before the first blank. The text
+    of a missing part is NULL, as are all parts of an address with fewer. A
+    registration date that is no UTC instant of a real day is NULL.
+    """
+    parts = F.split("address", ", ")
+    street = F.array_join(F.slice(parts, F.lit(1), F.size(parts) - 3), ", ")
+    blank = F.instr(street, " ")
+    fields = {
+        "street_number": F.when(blank > 0, F.substring_index(street, " ", 1)),
+        "street_name": F.substring(street, blank + 1, F.length(street)),
+        "city": F.get(parts, F.size(parts) - 3),
+        "state": F.get(parts, F.size(parts) - 2),
+        "country": F.get(parts, F.size(parts) - 1),
+    }
+    split = [F.when((F.size(parts) > 3) & (part != NULL_PART_TEXT), part).alias(name) for name, part in fields.items()]
+    date = F.col("registered_date")
+    instant = date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z")
+    return users.select(
+        "id", "first_name", "last_name", "gender", *split, "post_code", "email", "username",
+        F.when(instant, date.try_cast("timestamp")).alias("registered_at"), "phone", "picture")
+
+
 def cohort_of(registered: Column) -> Column:
     head = F.substring(registered, 1, 7)
     return F.when(head.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"), head)

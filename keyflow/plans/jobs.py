@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import messages as M
 from keyflow.operators.reports import dedupe
 from keyflow.schemas import OBJECT_EVENT, USER_TABLE
-from keyflow.session import configure, job_dir, make_folder
+from keyflow.session import configure, input_path, job_dir, make_folder
 from keyflow.sources import tables as T
 from keyflow.sources.http import (
     dry_run_transport,
@@ -183,14 +183,15 @@ def load_existing(spark: SparkSession, base: str, paths: IngestPaths) -> None:
 
 def consume_topic(spark: SparkSession, topic_dir: str, paths: IngestPaths,
                   glob: str | None = None, max_files_per_trigger: int | None = None,
-                  reads_path: str | None = None, after_write=None) -> None:
+                  reads_path: str | None = None, after_write=None,
+                  compact_every: int | None = None) -> None:
     """Run the consumer over a topic folder until all available input is read."""
     configure(spark)
     ensure_target(spark, paths)
     envelopes = stream_topic(spark, topic_dir, glob, max_files_per_trigger)
     run_until_done(start_consumer(envelopes, paths.table, paths.consumer_rejects,
                                   StreamSettings(paths.checkpoint("consume")),
-                                  reads_path, after_write))
+                                  reads_path, after_write, compact_every))
 
 
 def consume_users_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -263,11 +264,9 @@ def streaming_reject_rate(spark: SparkSession, base: str) -> DataFrame:
 def stream_events(spark: SparkSession, base: str, glob: str | None = EVENTS_FILE,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(OBJECT_EVENT)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base).select(*[f.name for f in OBJECT_EVENT.fields])
+    return reader.parquet(input_path(base, glob)).select(*[f.name for f in OBJECT_EVENT.fields])
 
 
 def stream_file_arrivals(spark: SparkSession, base: str, bucket: str = "landing-zone-a",

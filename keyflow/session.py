@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,15 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def input_path(folder: str, name: str | None = None) -> str:
+    """The folder itself, or the one table in it called ``name``.
+
+    The braces make this a pattern, which a stream needs to read a single file;
+    a table that is a folder of files matches as well.
+    """
+    return f"{folder.rstrip('/')}/{{{name}}}" if name else folder
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
@@ -70,3 +80,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents where absent."""
     files, jpath = _file_system(spark, path)
     files.mkdirs(jpath)
+
+
+def claim_file(spark: SparkSession, path: str, owner: str) -> Callable[[], None] | None:
+    """Create a file that holds ``owner``, and return a function that deletes it.
+
+    Returns None if the file is there already with another owner.
+    """
+    files, jpath = _file_system(spark, path)
+    try:
+        mine = files.exists(jpath) and bytes(files.open(jpath).readAllBytes()).decode() == owner
+        out = files.create(jpath, mine)
+    except Exception:
+        if files.exists(jpath):
+            return None
+        raise
+    out.write(bytearray(owner.encode()))
+    out.close()
+    return lambda: files.delete(jpath, False)

@@ -3,7 +3,7 @@
 Both run inside ``mapInPandas`` tasks, one request at a time per task and
 many tasks in parallel. The network call is a replaceable *transport*:
 ``transport(request: dict) -> (status, text)``, where ``request`` holds the
-method, url, headers, body and the input row. A transport raises on a
+method, url, headers, body, the number of the attempt and the input row. A transport raises on a
 transport failure (timeout, refused connection). ``urllib_transport`` does
 real HTTP; ``replay_transport`` answers from saved columns of the input row
 (for backfills and tests); ``dry_run_transport`` sends nothing.
@@ -56,6 +56,18 @@ class replay_transport:
         return int(status), row.get("saved_body")
 
 
+class saved_answers_transport:
+    """Answers successive attempts with the row's saved ``statuses`` and
+    ``bodies`` (see ``saved_answers``), the last one again when none is left."""
+
+    def __call__(self, request: dict) -> tuple:
+        row = request["row"]
+        at = min(request["attempt"], len(row["statuses"])) - 1
+        if row["statuses"][at] is None:
+            raise TimeoutError("no response")
+        return int(row["statuses"][at]), row["bodies"][at]
+
+
 class dry_run_transport:
     """Sends nothing and reports success; for checking what would be sent."""
 
@@ -63,18 +75,24 @@ class dry_run_transport:
         return 200, ""
 
 
-def _call(transport: Transport, request: dict, retries: int, backoff: float):
+def is_transient(status: int) -> bool:
+    """Whether a request with this status may succeed when repeated."""
+    return status in RETRY_STATUSES or status >= 500
+
+
+def _call(transport: Transport, request: dict, retries: int, backoff: float,
+          retry: Callable[[int], bool] = is_transient):
     """Up to ``retries`` + 1 attempts; yields (attempt, status, text, error, ms)."""
     for attempt in range(1, retries + 2):
         start = time.monotonic()
         try:
-            status, text = transport(request)
+            status, text = transport({**request, "attempt": attempt})
             error = None if status < 400 else f"HTTP {status}"
         except Exception as err:  # a transport failure becomes an error row
             status, text, error = None, None, f"{type(err).__name__}: {err}"
         elapsed = int((time.monotonic() - start) * 1000)
         yield attempt, status, text, error, elapsed
-        if status is not None and status not in RETRY_STATUSES and status < 500:
+        if status is not None and not retry(status):
             return
         if attempt <= retries and backoff:
             time.sleep(backoff * 2 ** (attempt - 1))
@@ -90,31 +108,34 @@ def fetch_profiles(
     transport: Transport | None = None,
     retries: int = 2,
     backoff: float = 0.5,
+    retry: Callable[[int], bool] = is_transient,
 ) -> DataFrame:
     """Fetch one response per (source, seq) row of ``requests``.
 
     Returns the last attempt of each, numbered from 1: ``status`` NULL when no
     response came, ``error`` set for transport failures and error statuses.
-    Retries are bounded.
+    At most ``retries`` more attempts follow the first, while ``retry`` holds
+    for the status or no response comes. A column ``request_id`` is passed on.
     Spread ``requests`` over as many partitions as parallel calls wanted.
     """
     transport = transport or urllib_transport()
+    passed_on = [c for c in requests.columns if c == "request_id"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for row in pdf.to_dict("records"):
                 request = {"method": "GET", "url": url, "headers": {}, "row": row}
-                *_, last = _call(transport, request, retries, backoff)
+                *_, last = _call(transport, request, retries, backoff, retry)
                 attempt, status, text, error, ms = last
                 out.append((row["source"], row["seq"], attempt,
                             datetime.now(timezone.utc).replace(tzinfo=None),
-                            status, ms, text, error))
-            yield pd.DataFrame(out, columns=["source", "seq", "attempt", "fetched_at",
-                                             "status", "elapsed_ms", "body", "error"]).astype(
+                            status, ms, text, error, *[row[c] for c in passed_on]))
+            yield pd.DataFrame(out, columns=["source", "seq", "attempt", "fetched_at", "status",
+                                             "elapsed_ms", "body", "error", *passed_on]).astype(
                 {"status": "Int32", "elapsed_ms": "Int32", "attempt": "int32"})
 
-    return requests.mapInPandas(run, FETCH_SCHEMA)
+    return requests.mapInPandas(run, FETCH_SCHEMA + "".join(f", {c} bigint" for c in passed_on))
 
 
 DELIVERY_SCHEMA = ("idempotency_key string, first_event_id bigint, body string, "
@@ -167,3 +188,14 @@ def saved_requests(final_responses: DataFrame) -> DataFrame:
     """Request rows for ``replay_transport`` from saved responses."""
     return final_responses.select(
         "source", "seq", F.col("status").alias("saved_status"), F.col("body").alias("saved_body"))
+
+
+def saved_answers(responses: DataFrame) -> DataFrame:
+    """Request rows for ``saved_answers_transport``: one per (source, seq), with
+    all its saved answers in the order in which they came. Exact copies count
+    once; ``request_id`` is the least of the saved ones."""
+    answer = F.struct("attempt", "fetched_at", "request_id", "status", "body")
+    return responses.groupBy("source", "seq").agg(
+        F.min("request_id").alias("request_id"), F.sort_array(F.collect_set(answer)).alias("a")).select(
+        "source", "seq", "request_id", F.col("a.status").cast("array<string>").alias("statuses"),
+        F.col("a.body").alias("bodies"))

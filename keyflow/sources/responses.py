@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.schemas import API_RESPONSE
+from keyflow.session import input_path
 
 RESPONSE_COLUMNS = [f.name for f in API_RESPONSE.fields]
 
 
 def read_responses(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    reader = spark.read.schema(API_RESPONSE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path).select(*RESPONSE_COLUMNS)
+    return spark.read.schema(API_RESPONSE).parquet(input_path(path, glob)).select(*RESPONSE_COLUMNS)
 
 
 def stream_responses(
@@ -24,8 +22,6 @@ def stream_responses(
 ) -> DataFrame:
     """Saved responses as a stream of files; each file is read once per checkpoint."""
     reader = spark.readStream.schema(API_RESPONSE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*RESPONSE_COLUMNS)
+    return reader.parquet(input_path(path, glob)).select(*RESPONSE_COLUMNS)

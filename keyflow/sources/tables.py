@@ -4,8 +4,9 @@ Parquet tables have no primary key and no MERGE, so a keyed table is kept as
 a versioned store. Every writer appends rows together with their version
 columns in a partition ``commit=<label>``; rewriting the same label replaces
 that partition (dynamic partition overwrite), so a replayed micro-batch adds
-nothing. Readers resolve the latest version per key. ``compact`` rewrites the
-resolved rows to a new location so reads stop slowing as history grows.
+nothing. Readers resolve the latest version per key. ``compact_in_place`` puts
+the resolved rows in place of all earlier ones, so reads stop slowing as history
+grows; ``compact`` writes them to another location.
 
 A label names its writer as well as the micro-batch, so writers never replace
 each other's rows: a stream by its query id, which its checkpoint keeps over
@@ -14,14 +15,17 @@ restarts, and a one-off write by a fresh id.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import latest_per_key
 from keyflow.schemas import STORED_FIELDS, VERSION_FIELDS
-from keyflow.session import path_exists
+from keyflow.session import claim_file, path_exists
 
 COMMIT = "commit"
 VERSION_COLUMNS = [f.name for f in VERSION_FIELDS]
@@ -78,8 +82,32 @@ def _insert(df: DataFrame, name: str, columns: list[str], label: str) -> None:
     df.select(*columns, F.lit(label).alias(COMMIT)).write.insertInto(name, overwrite=True)
 
 
+class TableBusy(RuntimeError):
+    """Another writer holds the table."""
+
+
+@contextmanager
+def sole_writer(spark: SparkSession, name: str, writer: str, wait: float = 60.0) -> Iterator[None]:
+    """Hold a table for one writer; others wait up to ``wait`` seconds, then raise ``TableBusy``.
+
+    The claim is a file ``_writer`` in the table's folder, naming the writer. A
+    stream that was stopped while it wrote finds its own claim again when it is
+    restarted. The claim of a one-off write that was killed has to be deleted by hand.
+    """
+    about = spark.sql(f"DESCRIBE FORMATTED {name}").filter("col_name = 'Location'").first()
+    claim, until = f"{about['data_type'].rstrip('/')}/_writer", time.monotonic() + wait
+    while not (release := claim_file(spark, claim, writer)):
+        if time.monotonic() > until:
+            raise TableBusy(f"{name} is held by another writer, see {claim}")
+        time.sleep(0.2)
+    try:
+        yield
+    finally:
+        release()
+
+
 def write_versions(rows: DataFrame, name: str, label: str) -> None:
-    """Write user rows with their version columns under ``label``.
+    """Write user rows with their version columns under ``label``, as the only writer.
 
     Rows without version columns are written with NULL versions, which rank
     below every versioned row (an initial snapshot).
@@ -88,7 +116,8 @@ def write_versions(rows: DataFrame, name: str, label: str) -> None:
     for f in VERSION_FIELDS:
         cols.append(F.col(f.name).cast(f.dataType) if f.name in rows.columns
                     else F.lit(None).cast(f.dataType).alias(f.name))
-    _insert(rows.select(*cols), name, STORED_FIELDS + VERSION_COLUMNS, label)
+    with sole_writer(rows.sparkSession, name, label.partition("-")[2] or label):
+        _insert(rows.select(*cols), name, STORED_FIELDS + VERSION_COLUMNS, label)
 
 
 def write_rejects(rejects: DataFrame, name: str, label: str) -> None:
@@ -141,3 +170,21 @@ def compact(spark: SparkSession, name: str, location: str) -> DataFrame:
     out = winners.join(counts, winners.id == counts._id).drop("_id")
     out.write.mode("errorifexists").parquet(location)
     return spark.read.parquet(location)
+
+
+def compact_in_place(spark: SparkSession, name: str) -> None:
+    """Keep only each id's winning row, under the same table name.
+
+    The winners are written next to the old rows, which then leave the table.
+    Every state in between reads the same, so a failure at any point does no
+    harm, and later versions still compete with the winners. The files of the
+    old rows stay in the table's folder for queries that are still reading them.
+    """
+    label = once_label("compacted")
+    with sole_writer(spark, name, label):
+        old = [r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+        if old:
+            _insert(resolve(read_store(spark, name)), name, STORED_FIELDS + VERSION_COLUMNS, label)
+            dropped = ", ".join(f"PARTITION (`{COMMIT}` = '{commit}')" for commit in old)
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {dropped}")
+            spark.catalog.refreshTable(name)

@@ -13,16 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.schemas import ENVELOPE, TOPIC
+from keyflow.session import input_path
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 
 def read_topic(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Batch read of a topic folder (or one landed file through ``glob``)."""
-    reader = spark.read.schema(ENVELOPE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(path).select(*ENVELOPE_COLUMNS)
+    return spark.read.schema(ENVELOPE).parquet(input_path(path, glob)).select(*ENVELOPE_COLUMNS)
 
 
 def stream_topic(
@@ -37,11 +35,9 @@ def stream_topic(
     which files were read, so a restart resumes after the last commit.
     """
     reader = spark.readStream.schema(ENVELOPE).option("latestFirst", "false")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*ENVELOPE_COLUMNS)
+    return reader.parquet(input_path(path, glob)).select(*ENVELOPE_COLUMNS)
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str = TOPIC,

@@ -24,11 +24,14 @@ from keyflow.operators import messages as M
 from keyflow.operators import responses as P
 from keyflow.operators.users import VERSION_ORDER
 from keyflow.operators.ordered import latest_per_key
-from keyflow.schemas import STORED_FIELDS
+from keyflow.schemas import STORED_FIELDS, VALUE_FIELDS
 from keyflow.sources import tables as T
 from keyflow.sources.topic import assign_positions, write_topic_batch
 
 BatchHook = Callable[[int], None]
+# Takes rows and the label or number of their batch, and returns once all are
+# acknowledged. The same batch may come again after a failure.
+WriteRows = Callable[[DataFrame, str | int], None]
 
 
 @dataclass
@@ -83,8 +86,12 @@ def produce_batch(
     topic_path: str,
     rejects_table: str,
     partitions: int = 1,
+    publish: WriteRows | None = None,
 ) -> None:
-    """Validate one batch of responses and publish the accepted ones."""
+    """Validate one batch of responses and publish the accepted ones.
+
+    Messages go to the topic folder, or through ``publish`` to any other broker.
+    """
     classified = P.classify(responses).persist()
     try:
         T.write_rejects(P.rejects(classified, "produce"), rejects_table, label)
@@ -94,7 +101,11 @@ def produce_batch(
             P.wire_message(F.col("profile"), F.col("source"), F.col("seq")).alias("value"),
             F.col("fetched_at").alias("timestamp"),
         )
-        write_topic_batch(assign_positions(msgs, partitions), topic_path, label)
+        envelopes = assign_positions(msgs, partitions)
+        if publish:
+            publish(envelopes, label)
+        else:
+            write_topic_batch(envelopes, topic_path, label)
     finally:
         classified.unpersist()
 
@@ -167,14 +178,19 @@ def start_consumer(
     settings: StreamSettings,
     reads_path: str | None = None,
     after_write: BatchHook | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the consumer over a stream of topic envelopes.
 
     ``reads_path`` optionally records, per committed batch, how many input
     rows each position had, to audit exactly-once processing.
     ``after_write`` is called after a batch's writes and before its commit.
+    With ``compact_every`` the table is compacted after so many batches, before
+    the next one is written.
     """
     def handler(df: DataFrame, batch_id: int, label: str) -> None:
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            T.compact_in_place(df.sparkSession, table)
         consume_batch(df, table, rejects_table, label, reads_path)
         if after_write:
             after_write(batch_id)
@@ -182,6 +198,30 @@ def start_consumer(
     return start_batches(envelopes, handler, settings)
 
 
+def start_sync(envelopes: DataFrame, write: WriteRows, settings: StreamSettings) -> StreamingQuery:
+    """Keep a store outside Spark up to date that holds whatever was written last.
+
+    The latest version of each id is streaming state, kept in the checkpoint. Each
+    batch writes the latest version of the ids that it names, so a late message
+    writes the newer row again instead of replacing it.
+    """
+    latest = M.accepted(M.decode(envelopes)).groupBy("id").agg(
+        F.max(F.struct(*VERSION_ORDER, *VALUE_FIELDS)).alias("latest"))
+
+    def handler(df: DataFrame, batch_id: int, _: str) -> None:
+        write(df.select("id", "latest.*").select(*STORED_FIELDS), batch_id)
+
+    return start_batches(latest, handler, settings, "update")
+
+
+def start_rejects(envelopes: DataFrame, rejects_table: str, settings: StreamSettings) -> StreamingQuery:
+    """Set aside the messages of a topic that can't be stored, and nothing else."""
+    def handler(df: DataFrame, _: int, label: str) -> None:
+        T.write_rejects(M.quarantine(M.decode(df)), rejects_table, label)
+
+    return start_batches(envelopes, handler, settings)
+
+
 def run_until_done(query: StreamingQuery, seconds: float | None = None) -> StreamingQuery:
     """Wait for an available-now query to finish. After ``seconds`` it is
     stopped once its current batch is committed, so every run makes progress.
