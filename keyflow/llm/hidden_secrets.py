@@ -3,7 +3,8 @@
 Each text starts a worklist of layers. A layer is scanned for secrets and for
 parts that are URL-encoded, Unicode-escaped, base64 or compressed; each part
 that decodes to text becomes a layer of its own, until no new layer appears.
-A layer already seen is not opened again, which ends cycles. Every layer knows
+A layer already seen at the same place is not opened again, which ends cycles; a
+copy elsewhere in the text is opened as well. Every layer knows
 for each of its characters which characters of the original text it came from,
 so a secret is always reported, and can be masked, in the original text.
 """
@@ -95,7 +96,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """
     text = text or ""
     least: dict[tuple[str, int, int], int] = {}
-    work, seen = [((text, range(len(text)), range(1, len(text) + 1)), 0)], {text}
+    work, seen = [((text, range(len(text)), range(1, len(text) + 1)), 0)], {(text, 0, len(text))}
     for layer, depth in work:  # grows while it is read
         content, starts, ends = layer
         for kind, a, b in _scan(content):
@@ -117,8 +118,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
             elif plain := _as_text(data):
                 inner.append((plain, [start] * len(plain), [end] * len(plain)))
         for new in inner:
-            if new[0] not in seen:
-                seen.add(new[0])
+            place = new[0], new[1][0], new[2][-1]
+            if place not in seen:
+                seen.add(place)
                 work.append((new, depth + 1))
     return sorted(((*span, depth) for span, depth in least.items()),
                   key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

@@ -43,6 +43,13 @@ def test_every_encoding_is_unwrapped_also_nested():
         assert mask_secrets(text).startswith("é some words ") and mask_secrets(text).endswith(" and more")
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    hidden = base64.b64encode(SECRET.encode()).decode()
+    text = f"first {hidden} then {hidden}\n{hidden}"
+    assert [text[a:b] for _, a, b, _ in find_secrets(text)] == [hidden] * 3
+    assert mask_secrets(text) == "first [secret] then [secret]\n[secret]"
+
+
 def test_a_part_that_unpacks_to_too_much_is_reported_whole():
     bomb = base64.b64encode(gzip.compress(bytes(64 << 20))).decode()
     assert ("opaque", 2, 2 + len(bomb), 0) in find_secrets("x " + bomb)
