@@ -4,11 +4,13 @@ The model is a trie of byte contexts up to four bytes long with the bytes that
 followed each. A byte is predicted from the longest known context; if it never
 followed there, an escape is paid and the next shorter context decides, with
 the bytes that the longer one knew ruled out. Counts are taken over the whole
-training corpus. The trie keeps what makes up at least a millionth of it, so
-it has at most a million entries of each length whatever the corpus.
+training corpus, and all of them are kept.
 
-Word frequencies are kept whole. Frequent words, again bounded by their share,
-are sent to all tasks; the others are joined.
+The trie is never in one place. What a byte costs depends only on itself and
+the bytes before it, so each such gram is judged once, next to the part of the
+trie that it needs. Results for frequent grams, at most a million as each makes
+up a millionth of the corpus, are sent to all tasks; the others are joined.
+Frequent and other words are treated alike.
 """
 
 from __future__ import annotations
@@ -22,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keyflow.llm.text import whole_text
+from keyflow.llm.text import short_table, whole_text
 
 ORDER = 4
-TRIE_SHARE = 1e-6
+TRIE_SHARE = 1e-6  # grams and words above these shares are sent to all tasks
 WORD_SHARE = 1e-6
 END_OF_TEXT = 0  # stands for the hash of the token that ends each text
 FLUSH_BYTES = 4 << 20
@@ -75,7 +77,7 @@ class Trie:
             # What the next shorter context says of the bytes known here, to rule them out there.
             known_n, known_kinds = np.zeros(len(context)), np.zeros(len(context))
             # Escapes weigh as much as the kinds of bytes seen here, and as the times when
-            # none of those followed: the text ended, or the byte was too rare to be kept.
+            # none followed because the text ended.
             escapes = kinds.astype(float)
             if k:
                 shorter, there = self._find(self.grams[k - 1], self.grams[k] & np.uint64((1 << 8 * k) - 1))
@@ -85,8 +87,6 @@ class Trie:
                 escapes += np.where(there, np.maximum(0, self.n[k - 1][itself] - total), 0) if len(self.grams[k - 1]) else 0
             self.contexts[k] = context
             self.levels[k] = total, escapes, known_n, known_kinds
-            if k == ORDER:  # what most bytes cost
-                self.direct = np.log10(self.n[k] / (total + escapes)[at])
 
     @staticmethod
     def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,10 +97,7 @@ class Trie:
 
     def log10_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Log10 probability of the last byte of each gram, given the bytes before it."""
-        at, found = self._find(self.grams[ORDER], codes)
-        out = self.direct[at] if len(self.direct) else np.zeros(len(codes))
-        left = np.flatnonzero(~found)  # places whose byte is not yet predicted
-        out[left] = 0
+        out, left = np.zeros(len(codes)), np.arange(len(codes))  # places whose byte is not yet predicted
         ruled_n, ruled_kinds = np.zeros(len(left)), np.zeros(len(left))
         for k in range(ORDER, -1, -1):
             gram = codes[left] & np.uint64((1 << 8 * (k + 1)) - 1)
@@ -122,11 +119,6 @@ class Trie:
         out[left] -= np.log10(256 - seen)
         return out
 
-    def score(self, data: bytes) -> float:
-        """Log10 probability of a text, given that it has this length."""
-        return float(sum(self.log10_probabilities(grams(data[max(0, at - ORDER):at + FLUSH_BYTES]))[min(at, ORDER):].sum()
-                         for at in range(0, len(data), FLUSH_BYTES)))
-
 
 def count_corpus(docs: DataFrame) -> DataFrame:
     """How often each gram (kind 0) and word (kind 1) occurs in ``docs`` (text): kind, key, n."""
@@ -159,15 +151,41 @@ def count_corpus(docs: DataFrame) -> DataFrame:
     return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def fit_trie(counts: DataFrame) -> Trie:
-    """The trie of the grams in ``counts`` that make up at least ``TRIE_SHARE`` of all."""
-    all_grams = counts.filter("kind = 0")
-    least = TRIE_SHARE * (all_grams.agg(F.sum("n")).first()[0] or 0)
+def trie_levels(counts: DataFrame) -> DataFrame:
+    """How often each gram of ``k`` context bytes and a byte occurs, for all k: k, gram, n."""
     suffixes = F.array(*[F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram"))
                          for k in range(ORDER + 1)])
-    kept = all_grams.select(F.explode(suffixes).alias("s"), "n").groupBy("s.k", "s.gram").agg(
-        F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas()
-    return Trie({k: (g["gram"].to_numpy(), g["n"].to_numpy()) for k, g in kept.groupby("k")})
+    return counts.filter("kind = 0").select(F.explode(suffixes).alias("s"), "n").groupBy("s.k", "s.gram").agg(
+        F.sum("n").alias("n"))
+
+
+def gram_scores(levels: DataFrame, codes: DataFrame) -> DataFrame:
+    """Log10 probability of the last byte of each of ``codes`` (gram; distinct): gram, gram_score.
+
+    A gram and all that the two longest context lengths say of it share the
+    bytes between its first and its last, and meet in one task by them. Shorter
+    grams, of three bytes at most, are few in any corpus and sent to all tasks.
+    """
+    by_length = levels.filter(F.col("k") < ORDER - 1).toPandas().groupby("k")
+    short = levels.sparkSession.sparkContext.broadcast(
+        {k: (g["gram"].to_numpy(), g["n"].to_numpy()) for k, g in by_length})
+    shared = (1 << 8 * (ORDER - 1)) - 1
+    context, end = F.shiftright("gram", 8).bitwiseAND(shared), F.col("gram").bitwiseAND(shared)
+    # The second longest grams also tell how often the longest contexts occur.
+    places = F.when(F.col("k") == ORDER, F.array(context)).otherwise(F.array_distinct(F.array(context, end)))
+    known = levels.filter(F.col("k") >= ORDER - 1).select("k", "gram", "n", F.explode(places).alias("place"))
+    asked = codes.select(F.lit(-1).alias("k"), "gram", F.lit(0).cast("long").alias("n"), context.alias("place"))
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (parts := list(batches)):
+            return
+        rows = pd.concat(parts)
+        codes = rows.loc[rows["k"] < 0, "gram"].to_numpy(np.uint64)
+        near = rows[rows["k"] >= 0].drop_duplicates(["k", "gram"]).groupby("k")
+        trie = Trie(short.value | {k: (g["gram"].to_numpy(), g["n"].to_numpy()) for k, g in near})
+        yield pd.DataFrame({"gram": codes.astype(np.int64), "gram_score": trie.log10_probabilities(codes)})
+
+    return known.union(asked).repartition("place").mapInPandas(judge, "gram long, gram_score double")
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -180,30 +198,46 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     counts = count_corpus(training).checkpoint()
-    trie = fit_trie(counts)
+    levels = trie_levels(counts).checkpoint()
+    longest = levels.filter(F.col("k") == ORDER)
+    least = TRIE_SHARE * (longest.agg(F.sum("n")).first()[0] or 0)
+    usual = gram_scores(levels, longest.filter(F.col("n") >= least)).toPandas().sort_values("gram")
     words = counts.filter("kind = 1").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.filter(F.col("n") > WORD_SHARE * total).toPandas().sort_values("key")
     all_mass = total + 0.1 * (distinct + 1)
     model = spark.sparkContext.broadcast((
-        trie, frequent["key"].to_numpy(np.int64), np.log10((frequent["n"].to_numpy(float) + 0.1) / all_mass)))
+        usual["gram"].to_numpy(np.uint64), usual["gram_score"].to_numpy(float), frequent["key"].to_numpy(np.int64), np.log10((frequent["n"].to_numpy(float) + 0.1) / all_mass)))
 
-    def judge(text: str) -> tuple[int, int, float, float, list[int]]:
-        trie, keys, logs = model.value
+    def judge(text: str) -> tuple[int, int, float, float, list[int], list[int]]:
+        usual, costs, keys, logs = model.value
         data = lowered(text)
         hashes = word_hashes(data)
         at, found = Trie._find(keys, hashes)
-        return (len(hashes), int(found.sum()), float(logs[at[found]].sum()), trie.score(data), hashes[~found])
-
-    judged = F.udf(judge, "n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>",
-                   useArrow=True)
+        usual_score, rare_grams = 0.0, [np.zeros(0, np.int64)]
+        for start in range(0, len(data), FLUSH_BYTES):
+            codes = grams(data[max(0, start - ORDER):start + FLUSH_BYTES])[min(start, ORDER):]
+            there, known = Trie._find(usual, codes)
+            usual_score += float(costs[there[known]].sum())
+            rare_grams.append(codes[~known].astype(np.int64))
+        return (len(hashes), int(found.sum()), float(logs[at[found]].sum()), usual_score, hashes[~found],
+                np.concatenate(rare_grams))
+
+    judged = F.udf(judge, "n_tokens long, n_frequent long, frequent_score double, usual_score double, "
+                          "rare array<long>, rare_grams array<long>", useArrow=True)
     scored = (docs.select("doc_id", judged(whole_text("text")).alias("s")).select("doc_id", "s.*")
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    rare_grams = scored.select("row", F.explode("rare_grams").alias("gram"))
+    costs = gram_scores(levels, rare_grams.select("gram").distinct()).checkpoint()
+    rest = rare_grams.join(short_table(costs), "gram").groupBy(F.col("row").alias("_gram_row")).agg(
+        F.sum("gram_score").alias("rest_score"))
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
             .groupBy(F.col("row").alias("_row")).agg(
                 F.count("n").alias("n_rare"),
                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / all_mass)).alias("rare_score")))
-    return scored.join(rare, F.col("row") == F.col("_row"), "left").select(
+    return scored.join(rare, F.col("row") == F.col("_row"), "left").join(
+        rest, F.col("row") == F.col("_gram_row"), "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("usual_score") + F.coalesce("rest_score", F.lit(0.0))).alias("score"))
