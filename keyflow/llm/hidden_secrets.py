@@ -60,12 +60,11 @@ def _unpack(data: bytes) -> bytes | None:
 
 
 def _as_text(data: bytes) -> str | None:
-    """The bytes as readable UTF-8 text, or None."""
+    """The bytes as UTF-8 text, or None."""
     try:
-        text = data.decode()
+        return data.decode() or None
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
 
 
 def _unescape_unicode(run: str) -> str:

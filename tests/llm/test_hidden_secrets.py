@@ -50,6 +50,13 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert mask_secrets(text) == "first [secret] then [secret]\n[secret]"
 
 
+def test_unprintable_characters_hide_no_secret():
+    for odd in "\ufeff", "\xa0", "\u3000", "\u200d", "\f", "\0":
+        for pack in bytes, gzip.compress:
+            hidden = base64.b64encode(pack(f"{odd} {SECRET}".encode())).decode()
+            assert mask_secrets(f"a {hidden} b") == "a [secret] b", repr(odd)
+
+
 def test_a_part_that_unpacks_to_too_much_is_reported_whole():
     bomb = base64.b64encode(gzip.compress(bytes(64 << 20))).decode()
     assert ("opaque", 2, 2 + len(bomb), 0) in find_secrets("x " + bomb)
