@@ -24,18 +24,19 @@ KINDS = (*BASE_KINDS, "profile_url", "handle", "iban", "account")
 
 CUES = ("iban", "account", "acct", "passport", "ssn", "social security", "tax id")
 
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 PHONE_REST = re.compile(r"[ ().0-9-]*+")
-HANDLE = re.compile(r"[A-Za-z_][A-Za-z0-9_]{2,29}(?![A-Za-z0-9_@.])")
+HANDLE = re.compile(r"[A-Za-z_][A-Za-z0-9_]{2,29}(?![A-Za-z0-9_@]|\.[A-Za-z0-9])")
 # An address that names a person: a login before the host, or a personal path.
 PERSONAL_URL = re.compile(
     r"(?:[^\s/?#@]{1,256}@[^\s/?#@]{1,256}|[^\s/?#@]{1,256}/(?:~|users?/|profiles?/|people/)[\w.-]{2,64})")
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 ACCOUNT = re.compile(
-    r"(?: {0,3}(?:number|no\.?|id|#))? {0,3}[:=#]? {0,3}([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
+    r"(?: {0,3}(?i:number|no\.?|id|#))? {0,3}[:=#]? {0,3}([A-Z]{0,4}[0-9](?:[ -]?[A-Z0-9]){4,33})(?![A-Za-z0-9])")
 
 
 @cache
@@ -47,8 +48,7 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(digit, "digit")
         found.add_word("+" + digit, "plus")
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            found.add_word(form, "cue")
+        found.add_word(cue, "cue")
     found.make_automaton()
     return found
 
@@ -72,7 +72,7 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int]]:
     """
     found = []
     email_from = number_from = dotted_from = phone_from = 0
-    for last, anchor in _anchors().iter(text or ""):
+    for last, anchor in _anchors().iter((text or "").translate(LOWER)):  # cues count in any case
         if anchor == "digit":
             if last >= number_from:
                 number_from = NUMBER.match(text, last).end()

@@ -57,6 +57,15 @@ def test_identifiers_announced_by_a_cue():
     assert found["account"] == "12345678"
 
 
+def test_cues_and_handles_in_their_usual_spellings():
+    for text, kind, want in [  # made-up numbers and names
+            ("Tax ID 12-3456789", "account", "12-3456789"), ("Social Security Number: 078-05-1120", "account", "078-05-1120"),
+            ("Account Number: 12345678", "account", "12345678"), ("ACCOUNT NUMBER 12345678", "account", "12345678"),
+            ("Passport No. X1234567", "account", "X1234567"), ("ask @some_one.", "handle", "@some_one")]:
+        assert [t for t in find_personal_data(text) if t[0] == kind] == [(kind, text.index(want), text.index(want) + len(want))], text
+    assert find_personal_data("at @host.example") == []
+
+
 def test_handles_and_personal_addresses():
     text = "see @some_one or https://example.org/~someone/x"
     assert [(k, text[a:b]) for k, a, b in find_personal_data(text)] == [
