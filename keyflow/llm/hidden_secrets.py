@@ -12,9 +12,11 @@ so a secret is always reported, and can be masked, in the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
 from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import Column
@@ -31,7 +33,12 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})++")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})++")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
+# Base64 may be wrapped, and may follow other characters of its alphabet, as in an address.
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]++=*+")
+SEPARATOR = re.compile(r"[/_-]")
+# Stretches of UTF-8 among other bytes. No secret, encoded or not, has under 12 characters.
+UTF8 = re.compile(rb"(?:[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}+")
 
 # A compressed part that unpacks to more bytes than this is not opened but
 # reported whole, as kind "opaque": a few bytes could otherwise fill a worker.
@@ -47,24 +54,58 @@ def _scan(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """The decompressed bytes of gzip or zlib data, other data as it is; None beyond the limit."""
+def _unpack(data: memoryview) -> tuple[bytes | None, int] | None:
+    """What gzip or zlib data unpacks to (None beyond the limit) and its packed length; None for other data."""
     if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
-        return data
+        return None
     unzip = zlib.decompressobj(wbits=47)
     try:
         out = unzip.decompress(data, MAX_UNPACKED)
     except zlib.error:
-        return data
-    return None if unzip.unconsumed_tail else out
+        return None
+    return (None if unzip.unconsumed_tail else out), len(data) - len(unzip.unused_data)
 
 
-def _as_text(data: bytes) -> str | None:
-    """The bytes as UTF-8 text, or None."""
-    try:
-        return data.decode() or None
-    except UnicodeDecodeError:
-        return None
+def _decoded(run: str) -> Iterator[tuple[str | None, list[int], list[int]]]:
+    """Texts in a run of base64 characters, with the places in the run that each character came from.
+
+    The code may start with the run, with a line or after a separator. Starts a
+    multiple of four characters apart decode alike, so four passes cover all.
+    A character comes from the line, or lines, that hold it. The text is None
+    for a compressed part beyond the limit.
+    """
+    lines = [m.span() for m in BASE64_LINE.finditer(run)]
+    code = "".join(run[a:b] for a, b in lines).rstrip("=")
+    firsts = [0, *accumulate(b - a for a, b in lines[:-1])]  # where each line starts in the code
+    line = lambda at: bisect_right(firsts, at) - 1
+    place = lambda at: lines[line(at)][0] + at - firsts[line(at)]
+    starts = sorted({*firsts, *(m.end() for m in SEPARATOR.finditer(code))})
+    code = code.replace("-", "+").replace("_", "/")
+    for shift in range(4):
+        mine = [at for at in starts if at % 4 == shift and at < len(code) - 1]
+        if not mine:
+            continue
+        base = mine[0]
+        part = code[base:len(code) - ((len(code) - base) % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        offsets = [(at - base) // 4 * 3 for at in mine]
+        for at, offset in zip(mine, offsets):
+            if unpacked := _unpack(memoryview(data)[offset:]):
+                plain, size = unpacked
+                text = None if plain is None else plain.decode("utf-8", "replace")
+                last = len(code) - 1 if plain is None else at + (8 * size - 1) // 6
+                n = 1 if text is None else len(text)
+                yield text, [place(at)] * n, [lines[line(last)][1]] * n
+        for stretch in UTF8.finditer(data):
+            text, new_starts, new_ends, at = stretch[0].decode("utf-8", "replace"), [], [], stretch.start()
+            inner = bisect_left(offsets, at)  # the first start within the stretch
+            for c in text:
+                known = inner if inner < len(mine) and offsets[inner] <= at else inner - 1
+                first, size = base + 8 * at // 6, len(c.encode())
+                new_starts.append(max(place(mine[known]), lines[line(first)][0]))
+                at += size
+                new_ends.append(lines[line(base + (8 * at - 1) // 6)][1])
+            yield text, new_starts, new_ends
 
 
 def _unescape_unicode(run: str) -> str:
@@ -106,16 +147,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
         if "\\u" in content and UNICODE_ESCAPES.search(content):
             inner.append(_unescaped(layer, UNICODE_ESCAPES, _unescape_unicode))
         for m in BASE64.finditer(content):
-            packed = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-            try:
-                data = _unpack(base64.b64decode(packed + "=" * (-len(packed) % 4)))
-            except binascii.Error:
-                continue
-            start, end = starts[m.start()], ends[m.end() - 1]
-            if data is None:
-                least.setdefault(("opaque", start, end), depth)
-            elif plain := _as_text(data):
-                inner.append((plain, [start] * len(plain), [end] * len(plain)))
+            for plain, first, last in _decoded(m[0]):
+                first, last = [starts[m.start() + i] for i in first], [ends[m.start() + i - 1] for i in last]
+                if plain is None:
+                    least.setdefault(("opaque", first[0], last[0]), depth)
+                elif plain:
+                    inner.append((plain, first, last))
         for new in inner:
             place = new[0], new[1][0], new[2][-1]
             if place not in seen:

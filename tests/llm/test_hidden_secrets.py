@@ -57,6 +57,21 @@ def test_unprintable_characters_hide_no_secret():
             assert mask_secrets(f"a {hidden} b") == "a [secret] b", repr(odd)
 
 
+def test_base64_is_found_after_other_characters_and_over_line_ends():
+    long = " ".join(str(i * i) for i in range(60))
+    for data in SECRET.encode(), gzip.compress(SECRET.encode()):
+        hidden = base64.b64encode(data).decode()
+        for before in "https://example.com/d/", "https://example.com/abc/", "name_", "a-b-", "abc/":
+            assert mask_secrets(f"see {before}{hidden} now") == f"see {before}[secret] now"
+    for data in f"{long[:50]} {SECRET} {long}".encode(), gzip.compress(f"{long} {SECRET}".encode()):
+        for end in "\n", "\r\n", "\n  ":
+            wrapped = base64.encodebytes(data).decode().strip().replace("\n", end)
+            text = f"é {wrapped} z"
+            assert any(wrapped[:76] in text[a:b] and end in text[a:b] for _, a, b, _ in find_secrets(text))
+    hidden = base64.b64encode(SECRET.encode()).decode().rstrip("=")
+    assert mask_secrets(f"{hidden}\nThe next line") == "[secret]\nThe next line"
+
+
 def test_a_part_that_unpacks_to_too_much_is_reported_whole():
     bomb = base64.b64encode(gzip.compress(bytes(64 << 20))).decode()
     assert ("opaque", 2, 2 + len(bomb), 0) in find_secrets("x " + bomb)
