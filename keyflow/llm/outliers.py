@@ -2,7 +2,7 @@
 
 Texts of one language and source resemble each other in how long their words
 are and how much they repeat. Their usual values and spread are estimated by
-the minimum covariance determinant: of each group, the share of texts whose
+the minimum covariance determinant: of each group, the half of the texts whose
 statistics vary least together. Junk can't distort such an estimate unless it
 makes up more than the rest of the group. Texts far from the estimate, by
 Mahalanobis distance, are rejected.
@@ -25,7 +25,7 @@ GROUP = ["lang", "source"]
 # most texts of a group agree exactly, small differences still mean nothing.
 STATISTICS = {"word_length": 0.08, "marks": 0.3, "repeats": 0.12, "line_repeats": 0.5}
 
-USED_SHARE = 0.75  # of a group's texts, for the estimate
+USED_SHARE = 0.5  # of a group's texts, for the estimate; with more, less junk distorts it
 STEPS = 3
 SMALL_GROUP = 50  # a smaller one is judged with the small groups of its language
 MEDIAN_DISTANCE = 3.357  # median and 0.9999 quantile of chi-squared, 4 degrees of freedom

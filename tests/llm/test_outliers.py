@@ -45,3 +45,15 @@ def test_junk_is_rejected_and_other_texts_are_kept(spark):
     assert not any(got[i].kept for i in range(0, 600, 10))
     assert sum(got[i].kept for i in range(600) if i % 10) >= 0.99 * 540
     assert outliers.judge(docs.limit(0)).count() == 0
+
+
+def test_much_alike_junk_is_rejected(spark):
+    pick = random.Random(5)
+    word = lambda: "".join(pick.choices("abcdefghijklmnopqrst", k=pick.randint(2, 8)))
+    text = lambda end: " ".join(word() + pick.choice(end) for _ in range(pick.randint(60, 300)))
+    rows = [(i, text(["|||||", "||||||"] if i % 10 < 4 else ["", "", "", "", ",", "."]), "en", "s") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in outliers.judge(docs).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert not any(got[i].kept for i in range(400) if i % 10 < 4)
+    assert sum(got[i].kept for i in range(400) if i % 10 >= 4) >= 0.99 * 240
