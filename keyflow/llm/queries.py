@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from keyflow.llm import (
     decontamination,
+    divergence,
     hidden_secrets,
     languages,
+    main_text,
     outliers,
     packing,
     personal_data,
@@ -121,3 +123,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = ppm.score(docs, docs.filter(id_remainder("doc_id", 10) != 0))
     return scored.select("doc_id", (id_remainder("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """What sets each source's vocabulary apart from other sources and from its language."""
+    return divergence.audit(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, folder, "pages").select(
+        "page_id", "url", main_text.extracted(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))

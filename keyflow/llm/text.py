@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,3 +55,20 @@ def joined_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
+
+
+PIECE = 1 << 22  # characters of a text that are taken apart at once
+
+
+def lowered_pieces(text: str | None, run: re.Pattern) -> Iterator[str]:
+    """The text with A-Z in lower case, in pieces that never cut a match of ``run`` in two.
+
+    ``run`` matches any longest run of characters of one kind. NULL is an empty text.
+    """
+    text, at = text or "", 0
+    while at < len(text):
+        end = at + PIECE
+        if match := run.match(text, end - 1):
+            end = match.end()
+        yield text[at:end].encode("utf-8", "replace").lower().decode()
+        at = end
