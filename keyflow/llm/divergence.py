@@ -31,6 +31,7 @@ TERM = re.compile("[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 FEWEST_DOCUMENTS = 3
 MOST_TERMS = 200
 HELD_TERMS = 1_000_000  # counted in a task before they are passed on
+COUNTS = pa.schema({"group": pa.int32(), "term": pa.string(), "n": pa.int64(), "docs": pa.int64()})
 CELLS = 1 << 20  # terms times sources compared at once
 
 
@@ -50,18 +51,19 @@ def difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 def count_terms(docs: DataFrame, groups: dict[tuple[str, str], int]) -> DataFrame:
     """How often each numbered group of ``docs`` (text, lang, source) has each term: group, term, n, docs."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, in_docs = defaultdict(Counter), defaultdict(Counter)
 
         def flush():
             for group, terms in n.items():
-                yield pd.DataFrame({"group": group, "term": list(terms), "n": list(terms.values()),
-                                    "docs": [in_docs[group][t] for t in terms]})
+                yield pa.RecordBatch.from_pydict({
+                    "group": np.full(len(terms), group, np.int32), "term": list(terms), "n": list(terms.values()),
+                    "docs": [in_docs[group][t] for t in terms]}, COUNTS)
             n.clear()
             in_docs.clear()
 
         for batch in batches:
-            for text, lang, source in zip(batch["text"], batch["lang"], batch["source"]):
+            for text, lang, source in zip(*[batch[c].to_pylist() for c in ("text", "lang", "source")]):
                 group, seen = groups[lang or "", source or ""], set()
                 for piece in lowered_pieces(text, TERM):
                     terms = TERM.findall(piece)
@@ -72,7 +74,7 @@ def count_terms(docs: DataFrame, groups: dict[tuple[str, str], int]) -> DataFram
                 yield from flush()
         yield from flush()
 
-    return docs.select("text", "lang", "source").mapInPandas(
+    return docs.select("text", "lang", "source").mapInArrow(
         count, "group int, term string, n long, docs long").groupBy("group", "term").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 

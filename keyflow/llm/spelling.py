@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,18 +38,19 @@ INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word of ``docs`` (text) occurs, A-Z in lower case: word, n."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = Counter()
         for batch in batches:
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 for piece in lowered_pieces(text, WORD):
                     n.update(WORD.findall(piece))
             if len(n) > HELD_WORDS:
-                yield pd.DataFrame({"word": list(n), "n": list(n.values())})
+                yield pa.RecordBatch.from_pydict({"word": list(n), "n": list(n.values())})
                 n.clear()
-        yield pd.DataFrame({"word": list(n), "n": list(n.values())})
+        if n:
+            yield pa.RecordBatch.from_pydict({"word": list(n), "n": list(n.values())})
 
-    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _by_length(words: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
