@@ -29,7 +29,7 @@ WORD = re.compile("[A-Za-zÀ-ÿ]+")
 
 SYMBOLS = 16
 HELD_WORDS = 1_000_000  # counted in a task before they are passed on
-FILTER_BITS = 27  # the filter takes 2^27 bits, 16 MB, whatever the vocabulary
+SLICES, SLICE_BITS = 64, 21  # the filter takes 64 * 2^21 bits, 16 MB, whatever the vocabulary
 
 # Codes of reduced words are sums of symbol * BASE^place modulo 2^64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -88,26 +88,30 @@ def _neighbourhood(symbols: np.ndarray, powers: np.ndarray) -> Iterator[np.ndarr
 
 
 def _bits(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two places of each code in the filter."""
-    mixed = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed >> np.uint64(64 - FILTER_BITS), (mixed >> np.uint64(8)) & np.uint64((1 << FILTER_BITS) - 1)
+    """Two places of each code in the filter, both in the slice that its last bits name."""
+    mixed, within = codes * np.uint64(0xD6E8FEB86659FD93), np.uint64((1 << SLICE_BITS) - 1)
+    start = (codes & np.uint64(SLICES - 1)) << np.uint64(SLICE_BITS)
+    return start | mixed >> np.uint64(64 - SLICE_BITS), start | mixed >> np.uint64(20) & within
 
 
 def _filter(reduced: DataFrame) -> np.ndarray:
-    """A Bloom filter of all codes, put together from the words of it that aren't empty."""
+    """A Bloom filter of the codes in ``reduced`` (code), filled slice by slice."""
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+        held = {}
         for batch in batches:
-            for places in _bits(batch["code"].to_numpy(np.int64).view(np.uint64)):
-                np.bitwise_or.at(held, places >> np.uint64(6), np.uint64(1) << (places & np.uint64(63)))
-        at = np.flatnonzero(held)
-        yield pd.DataFrame({"at": at, "bits": held[at].view(np.int64)})
+            for place in map(np.unique, _bits(batch["code"].to_numpy(np.int64).view(np.uint64))):
+                for number in np.unique(place >> np.uint64(SLICE_BITS)):
+                    bits = held.setdefault(number, np.zeros(1 << SLICE_BITS, bool))
+                    bits[place[place >> np.uint64(SLICE_BITS) == number] & np.uint64((1 << SLICE_BITS) - 1)] = True
+        for number, bits in held.items():
+            yield pd.DataFrame({"slice": [number], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    found = reduced.select("code").mapInPandas(fill, "at long, bits long").groupBy("at").agg(
-        F.bit_or("bits").alias("bits")).toPandas()
-    whole = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    whole[found["at"]] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    return whole
+    filled = reduced.repartition(F.col("code").bitwiseAND(SLICES - 1)).select("code").mapInPandas(
+        fill, "slice long, bits binary")
+    whole = np.zeros((SLICES, 1 << SLICE_BITS - 3), np.uint8)
+    for row in filled.collect():
+        whole[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
+    return whole.ravel()
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 for codes in _neighbourhood(symbols, powers):
                     hit = np.ones(codes.shape, bool)
                     for places in _bits(codes):
-                        hit &= held.value[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1) > 0
+                        hit &= held.value[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
                     row, way = np.nonzero(hit)
                     if len(row):
                         probes.append(np.stack([rows[row], codes[row, way].view(np.int64)]))
