@@ -8,9 +8,9 @@ training corpus, and all of them are kept.
 
 The trie is never in one place. What a byte costs depends only on itself and
 the bytes before it, so each such gram is judged once, next to the part of the
-trie that it needs. Results for frequent grams, at most a million as each makes
-up a millionth of the corpus, are sent to all tasks; the others are joined.
-Frequent and other words are treated alike.
+trie that it needs. Results for frequent grams, at most five million as each makes
+up more than one in five million of the corpus, are sent to all tasks; the others
+are joined. Frequent and other words are treated alike.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ from xxhash import xxh64_intdigest
 from keyflow.llm.text import short_table, whole_text
 
 ORDER = 4
-TRIE_SHARE = 1e-6  # grams and words above these shares are sent to all tasks
-WORD_SHARE = 1e-6
+SENT_SHARE = 2e-7  # grams and words above this share, 80 MB of each at most, are sent to all tasks
 END_OF_TEXT = 0  # stands for the hash of the token that ends each text
 FLUSH_BYTES = 4 << 20
 
@@ -200,14 +199,15 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = count_corpus(training).checkpoint()
     levels = trie_levels(counts).checkpoint()
     longest = levels.filter(F.col("k") == ORDER)
-    least = TRIE_SHARE * (longest.agg(F.sum("n")).first()[0] or 0)
-    usual = gram_scores(levels, longest.filter(F.col("n") >= least)).toPandas().sort_values("gram")
+    least = SENT_SHARE * (longest.agg(F.sum("n")).first()[0] or 0)
+    usual = gram_scores(levels, longest.filter(F.col("n") > least)).toArrow().sort_by("gram")
     words = counts.filter("kind = 1").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.filter(F.col("n") > WORD_SHARE * total).toPandas().sort_values("key")
+    frequent = words.filter(F.col("n") > SENT_SHARE * total).toArrow().sort_by("key")
     all_mass = total + 0.1 * (distinct + 1)
     model = spark.sparkContext.broadcast((
-        usual["gram"].to_numpy(np.uint64), usual["gram_score"].to_numpy(float), frequent["key"].to_numpy(np.int64), np.log10((frequent["n"].to_numpy(float) + 0.1) / all_mass)))
+        usual["gram"].to_numpy().view(np.uint64), usual["gram_score"].to_numpy(),
+        frequent["key"].to_numpy(), np.log10((frequent["n"].to_numpy() + 0.1) / all_mass)))
 
     def judge(text: str) -> tuple[int, int, float, float, list[int], list[int]]:
         usual, costs, keys, logs = model.value

@@ -82,7 +82,7 @@ def plain_ppm(counts, data):
 
 @pytest.mark.parametrize("share", [1e-6, 1e-2])  # with the larger one most grams count as rare
 def test_scores(spark, vocabularies, monkeypatch, share):
-    monkeypatch.setattr(ppm, "TRIE_SHARE", share)
+    monkeypatch.setattr(ppm, "SENT_SHARE", share)
     pick = random.Random(4)
     texts = [sentence(pick, vocabularies["aa"][:40], pick.randint(1, 60)).title() for _ in range(80)] + [None, "", "É 😀", "aé\x00b"]
     docs = spark.createDataFrame([(i, t, "x", i % 4) for i, t in enumerate(texts)], "doc_id long, text string, key string, label int")
