@@ -354,3 +354,26 @@ def near_duplicates(users: DataFrame) -> DataFrame:
     return out.select(
         "id", F.col("component").alias("group_id"), F.col("component_size").alias("group_size"),
         "matched_on", "first_name", "last_name", "email", "phone", "registered_date")
+
+
+def merge_people(users: DataFrame, imported: DataFrame) -> DataFrame:
+    """``users`` and those people of ``imported`` that aren't among them, with ``imported_ids``.
+
+    Rows are grouped by the links of ``near_duplicates``, and by equal ids in any
+    letter case. A group's imported ids go to its user with the least id. A group
+    without a user adds its imported row with the least id, which becomes lower-case.
+    Repeated imported rows count once.
+    """
+    rows = users.select(*STORED_FIELDS, F.lit(True).alias("is_user")).unionByName(
+        imported.select(*STORED_FIELDS, F.lit(False).alias("is_user"))).distinct()
+    # Users come first, so a group's least node is the row that keeps its ids.
+    node = F.concat_ws(":", F.when(F.col("is_user"), "0").otherwise("1"), "id")
+    rows = rows.withColumn("node", node).dropDuplicates(["node"]).checkpoint()
+    same_id = rows.select(F.col("node").alias("id"), F.concat_ws(":", F.lit("id"), F.lower("id")).alias("value"))
+    links = _signatures(rows.drop("id").withColumnRenamed("node", "id")).select("id", "value").union(same_id)
+    grouped = components(rows.select("node"), links.withColumnRenamed("id", "node"))
+    given = rows.filter("NOT is_user").join(grouped, "node").groupBy(F.col("component").alias("node")).agg(
+        F.sort_array(F.collect_list("id")).alias("imported_ids"))
+    return rows.join(given, "node", "left").filter(F.col("is_user") | F.col("imported_ids").isNotNull()).select(
+        F.when(F.col("is_user"), F.col("id")).otherwise(F.lower("id")).alias("id"), *VALUE_FIELDS,
+        F.coalesce("imported_ids", F.array().cast("array<string>")).alias("imported_ids"))

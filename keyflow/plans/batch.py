@@ -84,16 +84,6 @@ def flatten_profile(spark, base):
     return P.distinct_requests(P.flatten(landed_requests(spark, base)))
 
 
-def bounded_requests(spark, base, max_records: int = 1000) -> DataFrame:
-    """The ``max_records`` distinct requests with the least request_id."""
-    distinct = P.distinct_requests(table(spark, base, "api_responses"))
-    return distinct.orderBy("request_id").limit(max_records)
-
-
-def bounded_ingest(spark, base, max_records: int = 1000):
-    return P.flatten(P.classify(bounded_requests(spark, base, max_records)))
-
-
 def encode_wire_json(spark, base):
     return P.distinct_requests(P.encode_messages(landed_requests(spark, base)))
 

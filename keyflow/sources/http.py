@@ -68,6 +68,17 @@ class saved_answers_transport:
         return int(row["statuses"][at]), row["bodies"][at]
 
 
+class indexed_answers_transport:
+    """Answers request number n with the n-th of the saved ``(status, body)`` pairs."""
+
+    def __init__(self, answers: list[tuple[int | None, str | None]]):
+        self.answers = answers
+
+    def __call__(self, request: dict) -> tuple:
+        status, body = self.answers[request["row"]["seq"]]
+        return status or 0, body
+
+
 class dry_run_transport:
     """Sends nothing and reports success; for checking what would be sent."""
 
@@ -80,7 +91,7 @@ def is_transient(status: int) -> bool:
     return status in RETRY_STATUSES or status >= 500
 
 
-def _call(transport: Transport, request: dict, retries: int, backoff: float,
+def call(transport: Transport, request: dict, retries: int, backoff: float,
           retry: Callable[[int], bool] = is_transient):
     """Up to ``retries`` + 1 attempts; yields (attempt, status, text, error, ms)."""
     for attempt in range(1, retries + 2):
@@ -126,7 +137,7 @@ def fetch_profiles(
             out = []
             for row in pdf.to_dict("records"):
                 request = {"method": "GET", "url": url, "headers": {}, "row": row}
-                *_, last = _call(transport, request, retries, backoff, retry)
+                *_, last = call(transport, request, retries, backoff, retry)
                 attempt, status, text, error, ms = last
                 out.append((row["source"], row["seq"], attempt,
                             datetime.now(timezone.utc).replace(tzinfo=None),
@@ -168,7 +179,7 @@ def post_deliveries(
                            "headers": {**headers, "Content-Type": "application/json",
                                        "Idempotency-Key": row["idempotency_key"]}}
                 last = None
-                for attempt, status, _text, error, _ms in _call(transport, request, retries, backoff):
+                for attempt, status, _text, error, _ms in call(transport, request, retries, backoff):
                     last = (attempt, status, error)
                 attempt, status, error = last
                 if error is not None:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +42,11 @@ def batch_label(writer: str, batch_id: int) -> str:
     return f"b{batch_id:012d}-{writer}"
 
 
+def label_writer(label: str) -> str:
+    """The writer that a commit label names."""
+    return label.partition("-")[2] or label
+
+
 def once_label(prefix: str = "batch") -> str:
     """Commit label of a one-off batch write."""
     return f"{prefix}-{uuid.uuid4().hex}"
@@ -75,6 +80,23 @@ def ensure_rejects_table(spark: SparkSession, name: str, location: str) -> None:
     _create(spark, name, REJECT_COLUMNS_DDL, location)
 
 
+def table_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns of a table as it is now, but for the commit label."""
+    spark.catalog.refreshTable(name)
+    return [c for c in spark.table(name).columns if c != COMMIT]
+
+
+def added_fields(spark: SparkSession, name: str) -> list[str]:
+    """Message fields that were added to a user table after it was created."""
+    return [c for c in table_columns(spark, name) if c not in STORED_FIELDS + VERSION_COLUMNS]
+
+
+def add_fields(spark: SparkSession, name: str, fields: list[str]) -> None:
+    """Add text columns to a user table, empty in all its rows. Those that it has stay as they are."""
+    if new := [f for f in fields if f not in table_columns(spark, name)]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(f'`{f}` STRING' for f in new)})")
+
+
 def _insert(df: DataFrame, name: str, columns: list[str], label: str) -> None:
     # Replace only this label's partition; a micro-batch runs in a clone of
     # the session, so the setting is made on the batch's own session.
@@ -112,16 +134,17 @@ def write_versions(rows: DataFrame, name: str, label: str) -> None:
     Rows without version columns are written with NULL versions, which rank
     below every versioned row (an initial snapshot).
     """
-    cols = [F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in STORED_FIELDS]
-    for f in VERSION_FIELDS:
-        cols.append(F.col(f.name).cast(f.dataType) if f.name in rows.columns
-                    else F.lit(None).cast(f.dataType).alias(f.name))
-    with sole_writer(rows.sparkSession, name, label.partition("-")[2] or label):
-        _insert(rows.select(*cols), name, STORED_FIELDS + VERSION_COLUMNS, label)
+    types = {f.name: f.dataType for f in VERSION_FIELDS}
+    columns = table_columns(rows.sparkSession, name)
+    cols = [(F.col(c) if c in rows.columns else F.lit(None)).cast(types.get(c, "string")).alias(c) for c in columns]
+    with sole_writer(rows.sparkSession, name, label_writer(label)):
+        _insert(rows.select(*cols), name, columns, label)
 
 
 def write_rejects(rejects: DataFrame, name: str, label: str) -> None:
-    _insert(rejects, name, ["stage", "source_position", "reject_reason", "raw"], label)
+    """Write rejects under ``label``, if there are any. A repeated batch has the same ones."""
+    if not rejects.isEmpty():
+        _insert(rejects, name, ["stage", "source_position", "reject_reason", "raw"], label)
 
 
 def version_order() -> list[Column]:
@@ -133,9 +156,8 @@ def version_order() -> list[Column]:
 
 
 def resolve(store: DataFrame) -> DataFrame:
-    """One row per id: the greatest version, with the version columns."""
-    return latest_per_key(store, ["id"], version_order()).select(
-        *STORED_FIELDS, *VERSION_COLUMNS)
+    """One row per id: the greatest version, with the version columns and any added fields."""
+    return latest_per_key(store, ["id"], version_order()).drop(COMMIT)
 
 
 def read_store(spark: SparkSession, name: str) -> DataFrame:
@@ -144,9 +166,9 @@ def read_store(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def scan(spark: SparkSession, name: str) -> DataFrame:
-    """The keyed table: one row per id with its 11 stored columns."""
-    return resolve(read_store(spark, name)).select(*STORED_FIELDS)
+def scan(spark: SparkSession, name: str, added: list[str] | None = None) -> DataFrame:
+    """The keyed table: one row per id with its 11 stored columns, and fields ``added`` later."""
+    return resolve(read_store(spark, name)).select(*STORED_FIELDS, *(added or []))
 
 
 def scan_rejects(spark: SparkSession, name: str) -> DataFrame:
@@ -172,19 +194,24 @@ def compact(spark: SparkSession, name: str, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def compact_in_place(spark: SparkSession, name: str) -> None:
+def compact_in_place(spark: SparkSession, name: str, writer: str | None = None,
+                     change: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Keep only each id's winning row, under the same table name.
 
     The winners are written next to the old rows, which then leave the table.
     Every state in between reads the same, so a failure at any point does no
     harm, and later versions still compete with the winners. The files of the
     old rows stay in the table's folder for queries that are still reading them.
+    A stream that compacts its own table passes its ``writer`` id, so that it finds
+    the table free again if it is killed here and restarted. ``change`` may fill in
+    columns of the winning rows.
     """
     label = once_label("compacted")
-    with sole_writer(spark, name, label):
+    with sole_writer(spark, name, writer or label):
         old = [r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
         if old:
-            _insert(resolve(read_store(spark, name)), name, STORED_FIELDS + VERSION_COLUMNS, label)
+            winners = resolve(read_store(spark, name))
+            _insert(change(winners) if change else winners, name, table_columns(spark, name), label)
             dropped = ", ".join(f"PARTITION (`{COMMIT}` = '{commit}')" for commit in old)
             spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {dropped}")
             spark.catalog.refreshTable(name)

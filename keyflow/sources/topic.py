@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from keyflow.schemas import ENVELOPE, TOPIC
 from keyflow.session import input_path
@@ -23,6 +24,11 @@ def read_topic(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     return spark.read.schema(ENVELOPE).parquet(input_path(path, glob)).select(*ENVELOPE_COLUMNS)
 
 
+def read_topic_commits(spark: SparkSession, path: str) -> DataFrame:
+    """Batch read of a topic folder with the ``commit`` that each message was written in."""
+    return spark.read.schema(StructType(ENVELOPE.fields + [StructField("commit", StringType())])).parquet(path)
+
+
 def stream_topic(
     spark: SparkSession,
     path: str,
@@ -88,8 +94,8 @@ def write_topic_batch(envelopes: DataFrame, path: str, label: str) -> None:
 
 
 def write_kafka(envelopes: DataFrame, servers: str, topic: str = TOPIC) -> None:
-    """Append keyless messages to a Kafka topic (Spark Kafka connector)."""
-    (envelopes.select("value").write.format("kafka")
+    """Append messages to the partitions of a Kafka topic that their envelopes name (Spark Kafka connector)."""
+    (envelopes.select("key", "value", "partition").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
 
 

@@ -12,10 +12,11 @@ the outcome does not depend on batch sizes or restarts.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +27,7 @@ from keyflow.operators.users import VERSION_ORDER
 from keyflow.operators.ordered import latest_per_key
 from keyflow.schemas import STORED_FIELDS, VALUE_FIELDS
 from keyflow.sources import tables as T
-from keyflow.sources.topic import assign_positions, write_topic_batch
+from keyflow.sources.topic import assign_positions, read_topic_commits, write_topic_batch
 
 BatchHook = Callable[[int], None]
 # Takes rows and the label or number of their batch, and returns once all are
@@ -53,6 +54,21 @@ def query_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
 
+@contextmanager
+def adaptive(spark: SparkSession) -> Iterator[None]:
+    """Plan adaptively what is done with a micro-batch, as Spark does by default outside streams.
+
+    Streaming queries switch this off in their session for the sake of their state,
+    which what a handler does with a batch doesn't touch.
+    """
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int, str], None],
                   settings: StreamSettings, mode: str = "append") -> StreamingQuery:
     """Run ``handler(batch, batch_id, label)`` on every micro-batch of a stream.
@@ -65,7 +81,8 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int, str], No
     def labelled(df: DataFrame, batch_id: int) -> None:
         if not writer_id:
             writer_id.append(query_id(df.sparkSession, settings.checkpoint))
-        handler(df, batch_id, T.batch_label(writer_id[0], batch_id))
+        with adaptive(df.sparkSession):
+            handler(df, batch_id, T.batch_label(writer_id[0], batch_id))
 
     writer = (stream.writeStream.foreachBatch(labelled).outputMode(mode)
               .option("checkpointLocation", settings.checkpoint))
@@ -80,6 +97,22 @@ def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int, str], No
 
 # ---- producer --------------------------------------------------------------
 
+class RunHeld(RuntimeError):
+    """Too many of a run's responses are unusable, so nothing of it was published."""
+
+
+def not_yet_published(messages: DataFrame, low: int, high: int, topic_path: str, label: str) -> DataFrame:
+    """The messages of batch ``label`` whose request no other batch has published.
+
+    Offsets in a topic folder are request ids. Only those between ``low`` and ``high``,
+    the least and the greatest of this batch, are looked at, and the scan skips files
+    without any. So the check costs as much as the batch, and no state is kept for it.
+    """
+    published = read_topic_commits(messages.sparkSession, topic_path).filter(
+        F.col("offset").between(low, high) & (F.col(T.COMMIT) != label)).select(F.col("offset").alias("_published"))
+    return messages.join(published, F.col("request_id") == F.col("_published"), "left_anti")
+
+
 def produce_batch(
     responses: DataFrame,
     label: str,
@@ -87,25 +120,42 @@ def produce_batch(
     rejects_table: str,
     partitions: int = 1,
     publish: WriteRows | None = None,
-) -> None:
+    most_rejected: float = 1.0,
+) -> dict[str, int]:
     """Validate one batch of responses and publish the accepted ones.
 
     Messages go to the topic folder, or through ``publish`` to any other broker.
+    Landed copies (equal request_id) are published once, however late they come; a
+    broker gets those of different batches again, and consumers keep one by its key.
+    Returns the number of ``responses`` and of those ``rejected``, counted while the
+    batch is parsed. Raises ``RunHeld`` before publishing anything if the share of
+    rejected ones is greater than ``most_rejected``; the rejects are written all the same.
     """
-    classified = P.classify(responses).persist()
+    counts = Observation()
+    classified = P.classify(responses).observe(
+        counts, F.count(F.lit(1)).alias("responses"), F.count_if(~F.col("accepted")).alias("rejected")).persist()
     try:
-        T.write_rejects(P.rejects(classified, "produce"), rejects_table, label)
-        msgs = classified.filter("accepted").select(
+        accepted = classified.filter("accepted")
+        low, high = accepted.agg(F.min("request_id"), F.max("request_id")).first()
+        seen = counts.get
+        if seen["rejected"]:
+            T.write_rejects(P.rejects(classified, "produce"), rejects_table, label)
+        if seen["rejected"] > most_rejected * seen["responses"]:
+            raise RunHeld(f"{seen['rejected']} of {seen['responses']} responses are unusable")
+        if not publish and low is not None:
+            accepted = not_yet_published(accepted, low, high, topic_path, label)
+        msgs = accepted.select(
             "request_id",
             stable_id(F.col("source"), F.col("seq")).alias("id"),
             P.wire_message(F.col("profile"), F.col("source"), F.col("seq")).alias("value"),
             F.col("fetched_at").alias("timestamp"),
         )
-        envelopes = assign_positions(msgs, partitions)
+        envelopes = assign_positions(P.distinct_requests(msgs), partitions)
         if publish:
             publish(envelopes, label)
         else:
             write_topic_batch(envelopes, topic_path, label)
+        return seen
     finally:
         classified.unpersist()
 
@@ -119,15 +169,12 @@ def start_producer(
 ) -> StreamingQuery:
     """Start the producer over a stream of saved responses.
 
-    Landed copies (equal request_id) are dropped across batches by streaming
-    deduplication, whose keys live in the checkpoint's state store.
+    It keeps no streaming state: what was published before is looked up in the topic.
     """
-    distinct = responses.dropDuplicates(["request_id"])
-
     def handler(df: DataFrame, _: int, label: str) -> None:
         produce_batch(df, label, topic_path, rejects_table, partitions)
 
-    return start_batches(distinct, handler, settings)
+    return start_batches(responses, handler, settings)
 
 
 # ---- consumer --------------------------------------------------------------
@@ -145,11 +192,13 @@ def consume_batch(
     Only each id's greatest (timestamp, partition, offset) message of the
     batch is written, unless ``keep_history`` keeps every accepted message;
     readers resolve across batches the same way, so the table does not
-    depend on how messages are split into batches. Without a ``label`` the
+    depend on how messages are split into batches. Fields added to the table since it
+    was created are stored from the first batch on that finds them. Without a ``label`` the
     batch is a one-off upsert, which replaces no earlier write.
     """
     label = label or T.once_label()
-    decoded = M.decode(envelopes).persist()
+    added = T.added_fields(envelopes.sparkSession, table)
+    decoded = M.decode(envelopes, STORED_FIELDS + added).persist()
     try:
         T.write_rejects(M.quarantine(decoded), rejects_table, label)
         accepted = M.accepted(decoded)
@@ -157,7 +206,7 @@ def consume_batch(
             accepted, ["id"], [F.col(c).desc() for c in VERSION_ORDER])
         T.write_versions(
             winners.select(
-                *STORED_FIELDS,
+                *STORED_FIELDS, *added,
                 F.col("timestamp").alias("version_timestamp"),
                 F.col("partition").alias("version_partition"),
                 F.col("offset").alias("version_offset"),
@@ -190,7 +239,7 @@ def start_consumer(
     """
     def handler(df: DataFrame, batch_id: int, label: str) -> None:
         if compact_every and batch_id and batch_id % compact_every == 0:
-            T.compact_in_place(df.sparkSession, table)
+            T.compact_in_place(df.sparkSession, table, T.label_writer(label))
         consume_batch(df, table, rejects_table, label, reads_path)
         if after_write:
             after_write(batch_id)
