@@ -4,9 +4,13 @@ Each text starts a worklist of layers. A layer is scanned for secrets and for
 parts that are URL-encoded, Unicode-escaped, base64 or compressed; each part
 that decodes to text becomes a layer of its own, until no new layer appears.
 A layer already seen at the same place is not opened again, which ends cycles; a
-copy elsewhere in the text is opened as well. Every layer knows
-for each of its characters which characters of the original text it came from,
-so a secret is always reported, and can be masked, in the original text.
+copy elsewhere in the text is opened as well. Every layer can tell for each of its
+characters which characters of the original text it came from, so a secret is
+always reported, and can be masked, in the original text.
+
+Layers are made when their turn comes and dropped once they are scanned, and long
+compressed parts are scanned piece by piece as they unpack. So memory grows with
+the text and not with what is hidden in it.
 """
 
 from __future__ import annotations
@@ -14,8 +18,10 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from urllib.parse import unquote_to_bytes
 
@@ -23,7 +29,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Kinds in the order in which spans that start together are listed.
-KINDS = ("assign", "access", "hex", "opaque")
+KINDS = ("assign", "access", "hex")
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -31,7 +37,9 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
 
-URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})++")
+# An escape may be escaped itself any number of times, which shows nothing new in between.
+URL_ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})++")
+ESCAPED_ESCAPE = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})++")
 # Base64 may be wrapped, and may follow other characters of its alphabet, as in an address.
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)*+={0,2}")
@@ -40,9 +48,13 @@ SEPARATOR = re.compile(r"[/_-]")
 # Stretches of UTF-8 among other bytes. No secret, encoded or not, has under 12 characters.
 UTF8 = re.compile(rb"(?:[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}+")
 
-# A compressed part that unpacks to more bytes than this is not opened but
-# reported whole, as kind "opaque": a few bytes could otherwise fill a worker.
-MAX_UNPACKED = 32 << 20
+PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")  # how gzip and zlib data start
+UNPACKED = 16 << 20  # bytes of a compressed part that are unpacked at once
+OVERLAP = 1 << 16  # bytes that two such pieces share, so that no secret is cut in two
+
+# The first character and the end, exclusive, of what a layer's character came from.
+Place = Callable[[int], tuple[int, int]]
+Layer = tuple[str, Place]
 
 
 def _scan(text: str) -> list[tuple[str, int, int]]:
@@ -54,25 +66,50 @@ def _scan(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _unpack(data: memoryview) -> tuple[bytes | None, int] | None:
-    """What gzip or zlib data unpacks to (None beyond the limit) and its packed length; None for other data."""
-    if data[:2] != b"\x1f\x8b" and data[:1] != b"\x78":
-        return None
+def _unpack(unzip, data: bytes | memoryview) -> Iterator[bytes]:
+    while not unzip.eof:
+        piece = unzip.decompress(data, UNPACKED)
+        data = unzip.unconsumed_tail
+        if not piece and not data:  # cut off
+            return
+        yield piece
+
+
+def _packed_length(data: memoryview) -> int:
+    """How many bytes the gzip or zlib part at the start of ``data`` takes, 0 for other data."""
+    if data[:2] not in PACKED:
+        return 0
     unzip = zlib.decompressobj(wbits=47)
     try:
-        out = unzip.decompress(data, MAX_UNPACKED)
+        for _ in _unpack(unzip, data):
+            pass
     except zlib.error:
-        return None
-    return (None if unzip.unconsumed_tail else out), len(data) - len(unzip.unused_data)
+        return 0
+    return len(data) - len(unzip.unused_data)
+
 
+def _unpacked_texts(data: memoryview) -> Iterator[str]:
+    """The text of a compressed part, in overlapping pieces."""
+    tail = b""
+    for piece in _unpack(zlib.decompressobj(wbits=47), data):
+        yield (tail + piece).decode("utf-8", "replace")
+        tail = (tail + piece)[-OVERLAP:]
 
-def _decoded(run: str) -> Iterator[tuple[str | None, list[int], list[int]]]:
+
+def _byte_offsets(text: str) -> Callable[[int], int]:
+    """Where each character of a text starts in its UTF-8 bytes."""
+    if text.isascii():
+        return lambda i: i
+    offsets = array("q", accumulate((len(c.encode()) for c in text), initial=0))
+    return lambda i: offsets[i]
+
+
+def _decoded(run: str) -> Iterator[Layer]:
     """Texts in a run of base64 characters, with the places in the run that each character came from.
 
     The code may start with the run, with a line or after a separator. Starts a
     multiple of four characters apart decode alike, so four passes cover all.
-    A character comes from the line, or lines, that hold it. The text is None
-    for a compressed part beyond the limit.
+    A character comes from the line, or lines, that hold it.
     """
     lines = [m.span() for m in BASE64_LINE.finditer(run)]
     code = "".join(run[a:b] for a, b in lines).rstrip("=")
@@ -90,22 +127,31 @@ def _decoded(run: str) -> Iterator[tuple[str | None, list[int], list[int]]]:
         data = base64.b64decode(part + "=" * (-len(part) % 4))
         offsets = [(at - base) // 4 * 3 for at in mine]
         for at, offset in zip(mine, offsets):
-            if unpacked := _unpack(memoryview(data)[offset:]):
-                plain, size = unpacked
-                text = None if plain is None else plain.decode("utf-8", "replace")
-                last = len(code) - 1 if plain is None else at + (8 * size - 1) // 6
-                n = 1 if text is None else len(text)
-                yield text, [place(at)] * n, [lines[line(last)][1]] * n
+            if size := _packed_length(memoryview(data)[offset:]):
+                whole = place(at), lines[line(min(len(code) - 1, at + (8 * size - 1) // 6))][1]
+                for text in _unpacked_texts(memoryview(data)[offset:]):
+                    yield text, lambda i, whole=whole: whole
+        pairs = list(zip(offsets, mine))
         for stretch in UTF8.finditer(data):
-            text, new_starts, new_ends, at = stretch[0].decode("utf-8", "replace"), [], [], stretch.start()
-            inner = bisect_left(offsets, at)  # the first start within the stretch
-            for c in text:
-                known = inner if inner < len(mine) and offsets[inner] <= at else inner - 1
-                first, size = base + 8 * at // 6, len(c.encode())
-                new_starts.append(max(place(mine[known]), lines[line(first)][0]))
-                at += size
-                new_ends.append(lines[line(base + (8 * at - 1) // 6)][1])
-            yield text, new_starts, new_ends
+            text = stretch[0].decode("utf-8", "replace")
+            yield text, _stretch_places(text, stretch.start(), base, pairs, place, lines, line)
+
+
+def _stretch_places(text, begin, base, starts, place, lines, line) -> Place:
+    """Places of a text that starts at byte ``begin`` of what was decoded from character ``base`` of the code.
+
+    ``starts`` pairs bytes where a code may start with their characters.
+    """
+    offset = _byte_offsets(text)
+    first = bisect_left(starts, (begin,))  # the first start within the text
+
+    def where(i):
+        at = begin + offset(i)
+        end = at + len(text[i].encode())
+        _, known = starts[first if first < len(starts) and starts[first][0] <= at else first - 1]
+        return (max(place(known), lines[line(base + 8 * at // 6)][0]), lines[line(base + (8 * end - 1) // 6)][1])
+
+    return where
 
 
 def _unescape_unicode(run: str) -> str:
@@ -113,17 +159,50 @@ def _unescape_unicode(run: str) -> str:
     return units.decode("utf-16-be", "replace")
 
 
-def _unescaped(layer, escapes, decode):
-    """The layer with all its escapes of one type decoded in place."""
-    text, starts, ends = layer
-    out, new_starts, new_ends, at = [], [], [], 0
-    for m in escapes.finditer(text):
+def _unescape_url(run: str) -> str:
+    return unquote_to_bytes(ESCAPED_ESCAPE.sub("%", run)).decode("utf-8", "replace")
+
+
+def _unescaped(layer: Layer, escapes: re.Pattern, decode: Callable[[str], str]) -> Iterator[Layer]:
+    """The layer with all its escapes of one type decoded in place, if it has any."""
+    content, place = layer
+    # Where each decoded run starts and ends in the new text, and in the old one.
+    new_start, new_end, old_start, old_end = (array("q", [0]) for _ in range(4))
+    out, at = [], 0
+    for m in escapes.finditer(content):
         plain = decode(m[0])
-        out += [text[at:m.start()], plain]
-        new_starts += [*starts[at:m.start()], *[starts[m.start()]] * len(plain)]
-        new_ends += [*ends[at:m.start()], *[ends[m.end() - 1]] * len(plain)]
-        at = m.end()
-    return "".join(out) + text[at:], [*new_starts, *starts[at:]], [*new_ends, *ends[at:]]
+        out += [content[at:m.start()], plain]
+        start = new_end[-1] + m.start() - at
+        new_start.append(start)
+        new_end.append(start + len(plain))
+        old_start.append(m.start())
+        old_end.append(at := m.end())
+    if not out:
+        return
+
+    def where(i):
+        run = bisect_right(new_start, i) - 1
+        if i < new_end[run]:
+            return place(old_start[run])[0], place(old_end[run] - 1)[1]
+        return place(old_end[run] + i - new_end[run])
+
+    yield "".join(out) + content[at:], where
+
+
+def _inside(layer: Layer) -> Iterator[Layer]:
+    """What the encoded parts of a layer decode to."""
+    content, place = layer
+    if "%" in content:
+        yield from _unescaped(layer, URL_ESCAPES, _unescape_url)
+    if "\\u" in content:
+        yield from _unescaped(layer, UNICODE_ESCAPES, _unescape_unicode)
+    for m in BASE64.finditer(content):
+        for text, where in _decoded(m[0]):
+            def whence(i, start=m.start(), where=where):
+                a, b = where(i)
+                return place(start + a)[0], place(start + b - 1)[1]
+
+            yield text, whence
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
@@ -134,30 +213,23 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     unwrapped. A secret that several layers show is listed once, at the
     least depth. NULL has no secrets.
     """
-    text = text or ""
     least: dict[tuple[str, int, int], int] = {}
-    work, seen = [((text, range(len(text)), range(1, len(text) + 1)), 0)], {(text, 0, len(text))}
-    for layer, depth in work:  # grows while it is read
-        content, starts, ends = layer
-        for kind, a, b in _scan(content):
-            least.setdefault((kind, starts[a], ends[b - 1]), depth)
-        inner = []
-        if "%" in content and URL_ESCAPES.search(content):
-            inner.append(_unescaped(layer, URL_ESCAPES, lambda run: unquote_to_bytes(run).decode("utf-8", "replace")))
-        if "\\u" in content and UNICODE_ESCAPES.search(content):
-            inner.append(_unescaped(layer, UNICODE_ESCAPES, _unescape_unicode))
-        for m in BASE64.finditer(content):
-            for plain, first, last in _decoded(m[0]):
-                first, last = [starts[m.start() + i] for i in first], [ends[m.start() + i - 1] for i in last]
-                if plain is None:
-                    least.setdefault(("opaque", first[0], last[0]), depth)
-                elif plain:
-                    inner.append((plain, first, last))
-        for new in inner:
-            place = new[0], new[1][0], new[2][-1]
-            if place not in seen:
-                seen.add(place)
-                work.append((new, depth + 1))
+    seen: set[tuple[int, ...]] = set()
+    work = deque([(iter([(text or "", lambda i: (i, i + 1))]), 0)])
+    while work:
+        layers, depth = work[0]
+        if not (layer := next(layers, None)):
+            work.popleft()
+            continue
+        content, place = layer
+        if not content:
+            continue
+        known = hash(content), len(content), place(0)[0], place(len(content) - 1)[1]
+        if known not in seen:
+            seen.add(known)
+            for kind, a, b in _scan(content):
+                least.setdefault((kind, place(a)[0], place(b - 1)[1]), depth)
+            work.append((_inside(layer), depth + 1))
     return sorted(((*span, depth) for span, depth in least.items()),
                   key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

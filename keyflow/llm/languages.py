@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 
 BUCKET_BITS = 15
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD_CHARACTER = re.compile(r"[^\W\d_]")  # letters, and number signs such as ½
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 # Each language is learned from about this many labelled texts at most.
 TEXTS_PER_LANGUAGE = 4_000
 
 
+def has_letter(text: str) -> bool:
+    return any(match[0].isalpha() for match in WORD_CHARACTER.finditer(text))
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the text's byte trigrams, word edges included, and their counts."""
     letters = f" {NOT_LETTERS.sub(' ', text.lower())} ".encode("utf-8", "replace")
@@ -42,11 +46,14 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> tu
 
     About ``texts_per_language`` texts of each language are used at most, chosen
     by a hash of the id. The model has one row of 2^15 numbers for each language.
+    Rows without a text or a language don't count, repeated ones count again, and
+    without any the model knows no language.
     """
-    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = labelled.select("id", "text", "lang").filter("lang IS NOT NULL AND text IS NOT NULL")
     rates = labelled.groupBy("lang").count().select(
         "lang", F.least(F.lit(1.0), texts_per_language / F.col("count")).alias("rate"))
-    chosen = labelled.join(rates, "lang").filter(
+    # One row per language, so the texts stay where they are.
+    chosen = labelled.join(F.broadcast(rates), "lang").filter(
         F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("rate") * (1 << 20))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +114,7 @@ def languages(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str =
 
     def identify(text: str | None) -> list[tuple[str, float]]:
         names, table = shared.value
-        if not text or not names or not LETTER.search(text):
+        if not text or not names or not has_letter(text):
             return [(UNKNOWN, 0.0)]
         found, counts = ngram_counts(text)
         rows, pi = mixture(table[:, found], counts)

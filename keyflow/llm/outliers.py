@@ -4,8 +4,10 @@ Texts of one language and source resemble each other in how long their words
 are and how much they repeat. Their usual values and spread are estimated by
 the minimum covariance determinant: of each group, the half of the texts whose
 statistics vary least together. Junk can't distort such an estimate unless it
-makes up more than the rest of the group. Texts far from the estimate, by
-Mahalanobis distance, are rejected.
+makes up more than the rest of the group. Few texts say little about what is
+usual, so each group's estimate is drawn towards that of its language, the more the
+smaller the group is. Texts far from the estimate, by Mahalanobis distance, are
+rejected.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ STATISTICS = {"word_length": 0.08, "marks": 0.3, "repeats": 0.12, "line_repeats"
 
 USED_SHARE = 0.5  # of a group's texts, for the estimate; with more, less junk distorts it
 STEPS = 3
-SMALL_GROUP = 50  # a smaller one is judged with the small groups of its language
+LANGUAGE_WEIGHT = 50  # the language's estimate counts as much as so many texts of the group
 MEDIAN_DISTANCE = 3.357  # median and 0.9999 quantile of chi-squared, 4 degrees of freedom
 MOST_DISTANCE = 23.51
 
@@ -81,18 +83,23 @@ def transformed(stats: DataFrame) -> DataFrame:
         "line_repeats": F.log1p(10 * F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)))})
 
 
-def _estimate(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Centre of each group and the Cholesky factor of its covariance."""
-    pairs = list(combinations_with_replacement(enumerate(STATISTICS), 2))
-    moments = rows.groupBy(*keys).agg(
-        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(STATISTICS)],
-        *[F.covar_pop(a, b).alias(f"c{j}{i}") for (i, a), (j, b) in pairs])
-    for (i, a), (j, _) in pairs:  # column by column
+PAIRS = list(combinations_with_replacement(enumerate(STATISTICS), 2))
+
+
+def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Means ``m0``, ``m1``, ... and covariances ``c00``, ``c10``, ... of the statistics in each group."""
+    return rows.groupBy(*keys).agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(STATISTICS)],
+                                   *[F.covar_pop(a, b).alias(f"c{j}{i}") for (i, a), (j, b) in PAIRS])
+
+
+def _factored(moments: DataFrame) -> DataFrame:
+    """Add the Cholesky factor ``l00``, ``l10``, ... of each covariance and the log of its determinant."""
+    for (i, a), (j, _) in PAIRS:  # column by column
         rest = F.col(f"c{j}{i}") + (STATISTICS[a] ** 2 if i == j else 0.0)
         rest = reduce(lambda x, k: x - F.col(f"l{j}{k}") * F.col(f"l{i}{k}"), range(i), rest)
         moments = moments.withColumn(f"l{j}{i}", F.sqrt(rest) if i == j else rest / F.col(f"l{i}{i}"))
     size = reduce(lambda x, y: x + y, [F.log(f"l{i}{i}") for i in range(len(STATISTICS))])
-    return moments.withColumn("log_determinant", 2 * size).drop(*[f"c{j}{i}" for (i, _), (j, _) in pairs])
+    return moments.withColumn("log_determinant", 2 * size)
 
 
 def _distances(rows: DataFrame, estimate: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,29 +112,41 @@ def _distances(rows: DataFrame, estimate: DataFrame, keys: list[str]) -> DataFra
     return joined.withColumn("distance", reduce(lambda a, b: a + b, squares)).select(*rows.columns, "distance")
 
 
-def robust_estimate(rows: DataFrame) -> DataFrame:
+def robust_estimate(rows: DataFrame, group: list[str]) -> DataFrame:
     """Minimum-covariance-determinant estimate of each group, from two starts.
 
     One start takes the group as it is, the other the texts nearest to its
     medians. Each step keeps the nearest ``USED_SHARE`` of the texts and
     estimates anew, which never enlarges the determinant; the smaller one wins.
     """
-    medians = rows.groupBy(*GROUP).agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"med_{x}") for x in STATISTICS])
+    medians = rows.groupBy(*group).agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"med_{x}") for x in STATISTICS])
     off = [F.abs(F.col(x) - F.col(f"med_{x}")) / floor for x, floor in STATISTICS.items()]
-    first = rows.join(short_table(medians.checkpoint()), GROUP).select(*rows.columns, F.greatest(*off).alias("distance"))
+    first = rows.join(short_table(medians.checkpoint()), group).select(*rows.columns, F.greatest(*off).alias("distance"))
     rows = rows.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
-    keys = [*GROUP, "start"]
+    keys = [*group, "start"]
     near = first.withColumn("start", F.lit(0)).union(
         first.withColumn("distance", F.lit(0.0)).withColumn("start", F.lit(1)))
     for _ in range(STEPS):
         limits = near.groupBy(*keys).agg(F.percentile_approx("distance", USED_SHARE, 1000).alias("limit")).checkpoint()
-        estimate = _estimate(near.join(short_table(limits), keys).filter("distance <= limit"), keys).checkpoint()
+        estimate = _factored(_moments(near.join(short_table(limits), keys).filter("distance <= limit"), keys)).checkpoint()
         near = _distances(rows, estimate, keys)
     # Scaled so that half of the texts lie within the median distance of normal ones.
-    median = near.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("median"))
-    best = estimate.join(median, keys).groupBy(*GROUP).agg(F.min_by(
-        F.struct("median", *[c for c in estimate.columns if c not in keys]), F.struct("log_determinant", "start")).alias("e"))
-    return best.select(*GROUP, "e.*")
+    median = near.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("median"), F.count("*").alias("n"))
+    best = estimate.join(median, keys).groupBy(*group).agg(F.min_by(
+        F.struct("n", "median", *[c for c in estimate.columns if c[0] in "mc"]), F.struct("log_determinant", "start")).alias("e"))
+    return best.select(*group, "e.*")
+
+
+def group_estimates(rows: DataFrame) -> DataFrame:
+    """Estimate of each language and source, drawn towards that of the whole language."""
+    whole = F.explode(F.array(F.lit(False), F.lit(True)))
+    both = rows.withColumn("whole", whole).withColumn("source", F.when(F.col("whole"), "").otherwise(F.col("source")))
+    found = robust_estimate(both, [*GROUP, "whole"]).checkpoint()
+    numbers = [c for c in found.columns if c not in (*GROUP, "whole", "n")]
+    language = found.filter("whole").select("lang", F.struct(*numbers).alias("language"))
+    own = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    return _factored(found.filter("NOT whole").join(F.broadcast(language), "lang").select(
+        *GROUP, *[(own * F.col(c) + (1 - own) * F.col("language")[c]).alias(c) for c in numbers]))
 
 
 def judge(docs: DataFrame, fewest_words: int = 50, most_repeated: float = 0.5) -> DataFrame:
@@ -139,18 +158,14 @@ def judge(docs: DataFrame, fewest_words: int = 50, most_repeated: float = 0.5) -
     """
     stats = transformed(text_statistics(docs)).withColumn("base_failed", (
         (F.col("n_words") < fewest_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words")))).checkpoint()
-    # Small groups of a language are judged together.
-    sizes = stats.filter("NOT base_failed").groupBy(*GROUP).count()
-    small = sizes.filter(F.col("count") < SMALL_GROUP).select(*GROUP, F.lit(True).alias("small")).checkpoint()
-    passed = stats.filter("NOT base_failed").join(short_table(small), GROUP, "left").withColumn(
-        "source", F.when(F.col("small"), "small sources").otherwise(F.col("source"))).drop("small")
-    estimate = robust_estimate(passed.select(*GROUP, *STATISTICS))
+    passed = stats.filter("NOT base_failed")
+    estimate = group_estimates(passed.select(*GROUP, *STATISTICS))
     scale = F.greatest(F.lit(1.0), F.col("median") / MEDIAN_DISTANCE)
     limits = estimate.checkpoint().select(*GROUP, (MOST_DISTANCE * scale).alias("most"), *[c for c in estimate.columns if c[0] in "ml" and c[1].isdigit()])
     judged = _distances(passed, limits, GROUP).join(short_table(limits.select(*GROUP, "most")), GROUP)
     return stats.filter("base_failed").select(
-        *REPORT, "base_failed", F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")).union(
-        judged.select(*REPORT, "base_failed", "distance", F.col("distance") <= F.col("most")))
+        *REPORT, "base_failed", F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance")).union(
+        judged.select(*REPORT, "base_failed", F.col("distance") <= F.col("most"), "distance"))
 
 
 REPORT = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

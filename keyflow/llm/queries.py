@@ -58,7 +58,6 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = read_table(spark, folder, "documents").select(
         "doc_id", hidden_secrets.secrets(F.col("text")).alias("spans"))
     base = F.filter("spans", lambda s: s["depth"] == 0)
-    base = F.filter(base, lambda s: s["kind"] != "opaque")
     return found.select("doc_id", *[_count(base, k) for k in ("assign", "access", "hex")],
                         _digest(base), joined_spans(F.col("spans")).alias("spans"))
 

@@ -44,13 +44,14 @@ def train(rows: list[tuple[np.ndarray, int]], alpha: float = 0.6, beta: float =
     The L1 penalty is ``sparsity`` times the root of the number of rows, as the
     evidence that chance alone piles up for a feature grows at that rate.
     """
-    l1 = sparsity * math.sqrt(len(rows))
+    l1 = np.full(BIAS + 1, sparsity * math.sqrt(len(rows)))
+    l1[BIAS] = 0  # the bias tells how rare toxic texts are, however few rows there are
     z, n = np.zeros(BIAS + 1), np.zeros(BIAS + 1)
 
     def weights(i):
         zi = z[i]
-        w = -(zi - np.sign(zi) * l1) / ((beta + np.sqrt(n[i])) / alpha + l2)
-        return np.where(np.abs(zi) <= l1, 0.0, w)
+        w = -(zi - np.sign(zi) * l1[i]) / ((beta + np.sqrt(n[i])) / alpha + l2)
+        return np.where(np.abs(zi) <= l1[i], 0.0, w)
 
     for _ in range(epochs):
         for index, label in rows:

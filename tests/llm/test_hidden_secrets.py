@@ -4,6 +4,8 @@ import base64
 import gzip
 import random
 import re
+import time
+import tracemalloc
 from urllib.parse import quote
 
 from keyflow.llm.hidden_secrets import find_secrets, mask_secrets, masked
@@ -28,7 +30,7 @@ def test_random_texts_give_the_spans_of_the_patterns():
              "AKIA", "ABCDEFGH12345678", "deadbeef" * 3, "A", "f" * 23, "\n", "=="]
     for _ in range(20_000):
         text = "".join(pick.choices(parts, k=pick.randint(0, 12)))
-        assert [s[:3] for s in find_secrets(text) if s[3] == 0 and s[0] != "opaque"] == plain(text), text
+        assert [s[:3] for s in find_secrets(text) if s[3] == 0] == plain(text), text
 
 
 def test_every_encoding_is_unwrapped_also_nested():
@@ -72,9 +74,27 @@ def test_base64_is_found_after_other_characters_and_over_line_ends():
     assert mask_secrets(f"{hidden}\nThe next line") == "[secret]\nThe next line"
 
 
-def test_a_part_that_unpacks_to_too_much_is_reported_whole():
-    bomb = base64.b64encode(gzip.compress(bytes(64 << 20))).decode()
-    assert ("opaque", 2, 2 + len(bomb), 0) in find_secrets("x " + bomb)
+def test_secrets_in_parts_that_unpack_to_much_are_found():
+    for before in (40 << 20, (16 << 20) - 10):  # the second one lies across two pieces
+        bomb = base64.b64encode(gzip.compress(b" " * before + SECRET.encode() + b" " * 1000)).decode()
+        assert [s[:3] for s in find_secrets(f"x {bomb} y")] == [("assign", 2, 2 + len(bomb))]
+
+
+def peak_of(text):
+    tracemalloc.start()
+    found = find_secrets(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return found, peak
+
+
+def test_memory_and_time_stay_low():
+    found, peak = peak_of("some words, " * 850_000 + "pass%77ord=hunter2hunter2")
+    assert len(found) == 1 and peak < 100 << 20
+    start = time.monotonic()
+    nested = "a b " * 25_000 + "pass%" + "25" * 800 + "77ord=hunter2hunter2"
+    assert ("assign", 100_000, len(nested), 1) in find_secrets(nested)
+    assert time.monotonic() - start < 1
 
 
 def test_null_and_clean_texts_stay(spark):
@@ -84,5 +104,5 @@ def test_null_and_clean_texts_stay(spark):
 
 
 def test_long_texts_take_time_in_proportion():
-    for part in ("a", "token", "token ", "%41", "=", "\\u0041", "f"):
+    for part in ("a", "token", "token ", "%41", "=", "\\u0041", "f", "ab/x", "%2541 ", "eHh4eHh4eHh4/"):
         find_secrets(part * 300_000)

@@ -43,9 +43,10 @@ def test_languages_of_plain_and_mixed_texts(spark, vocabularies):
     pick = random.Random(3)
     rows = [(i, sentence(pick, vocabularies[x], 40), x, 0) for i in range(300) for x in [pick.choice("aa bb cc".split())]]
     docs = spark.createDataFrame(rows, TEXT)
-    model = languages.fit(docs.filter("doc_id % 3 > 0").withColumnRenamed("doc_id", "id"))
+    training = docs.filter("doc_id % 3 > 0").withColumnRenamed("doc_id", "id").withColumn("rate", docs["label"])
+    model = languages.fit(training)
     mixed = sentence(pick, vocabularies["aa"], 140) + " " + sentence(pick, vocabularies["cc"], 60)
-    more = docs.union(spark.createDataFrame([(9000, mixed, None, 0), (9001, None, None, 0), (9002, " 12 !", None, 0), (9003, "", None, 0)], TEXT))
+    more = docs.union(spark.createDataFrame([(9000, mixed, None, 0), (9001, None, None, 0), (9002, " 12 ! ½ ²", None, 0), (9003, "", None, 0)], TEXT))
     got = {r.doc_id: r.found for r in more.select("doc_id", languages.languages(more, model).alias("found")).collect()}
     assert all(got[i][0].lang == lang for i, _, lang, _ in rows if i % 3 == 0)
     assert [x.lang for x in got[9000]] == ["aa", "cc"] and 0.55 < got[9000][0].share < 0.85
@@ -54,6 +55,23 @@ def test_languages_of_plain_and_mixed_texts(spark, vocabularies):
     assert docs.filter(languages.languages(docs, untrained)[0]["lang"] != "und").count() == 0
 
 
+def test_shares_of_a_mixture_against_plain_steps():
+    pick = np.random.default_rng(5)
+    likelihood = pick.dirichlet(np.ones(40), 3)
+    counts = pick.multinomial(4000, 0.7 * likelihood[2] + 0.3 * likelihood[0])
+    rows, shares = languages.mixture(likelihood, counts)
+    assert list(rows) == [2, 0]
+    expected = {0: 0.5, 2: 0.5}
+    for _ in range(50):  # each n-gram is shared out by likelihood, then shares are counted anew
+        new = dict.fromkeys(expected, 0.0)
+        for gram, n in enumerate(counts):
+            total = sum(p * likelihood[lang][gram] for lang, p in expected.items())
+            for lang, p in expected.items():
+                new[lang] += n * p * likelihood[lang][gram] / total
+        expected = {lang: n / counts.sum() for lang, n in new.items()}
+    assert np.allclose(shares, [expected[2], expected[0]], atol=0.02)
+
+
 def plain_ppm(counts, data):
     """Log10 probability by the textbook recipe: longest context first, escapes, exclusion.
 
