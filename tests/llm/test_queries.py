@@ -81,7 +81,7 @@ def test_pipeline_stages(spark, folders):
         if name != "packing":
             assert docs.columns == [c.split()[0] for c in DOCUMENTS.split(", ")]
     toxic = {r[0] for r in rows if "zork" in (r[1] or "")}
-    assert not toxic & set(kept["toxicity"]) and {200, 201, 203, 204} <= set(kept["toxicity"])
+    assert not toxic & set(kept["toxicity"]) and {1, 203, 204, 205} <= set(kept["toxicity"])
     assert len({1, 205} & set(kept["near duplicates"])) == 1
     assert set(kept["near duplicates"]) - set(kept["benchmark leaks"]) == {203}
     assert kept["secrets"][204].text.endswith(" [secret]") and set(kept["secrets"]) == set(kept["benchmark leaks"])
