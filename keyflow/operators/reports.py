@@ -36,13 +36,15 @@ def first_result_report(classified: DataFrame) -> DataFrame:
 
 
 def dedupe(responses: DataFrame) -> DataFrame:
-    """One final row per (source, seq): greatest attempt, then fetched_at, then request_id."""
-    distinct = responses.dropDuplicates(["request_id"])
-    w = Window.partitionBy("source", "seq").orderBy(
-        F.col("attempt").desc(), F.col("fetched_at").desc(), F.col("request_id").desc())
-    kept = distinct.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    counts = distinct.groupBy("source", "seq").agg(F.count(F.lit(1)).alias("attempts"))
-    return kept.join(counts, ["source", "seq"])
+    """One final row per (source, seq): greatest attempt, then fetched_at, then request_id.
+
+    The winning requests are found by their numbers alone, so only their bodies are moved.
+    """
+    last = F.max(F.struct("attempt", "fetched_at", "request_id"))
+    winners = responses.groupBy("source", "seq").agg(
+        last.alias("last"), F.count_distinct("request_id").alias("attempts")).select(
+        F.col("last.request_id").alias("request_id"), "attempts")
+    return responses.join(winners, "request_id").dropDuplicates(["request_id"])
 
 
 def reject_counts(classified: DataFrame) -> DataFrame:
@@ -81,15 +83,18 @@ def retry_outcomes(classified: DataFrame, deduped: DataFrame) -> DataFrame:
 
 
 def missing_fields(classified: DataFrame) -> DataFrame:
-    """Per required leaf: present, present-but-null and absent counts."""
-    with_p = classified.filter(F.col("profile").isNotNull())
-    state = F.array(*[
-        F.struct(F.lit(p).alias("path"),
-                 F.when(J.get(F.col("profile"), p).isNull(), "absent")
-                 .when(F.is_variant_null(J.get(F.col("profile"), p)), "null")
-                 .otherwise("present").alias("state"))
-        for p in REQUIRED_LEAVES])
-    cells = with_p.select(F.inline(state))
+    """Per required leaf: present, present-but-null and absent counts.
+
+    Copies of a request count once; they are removed after the profile is reduced to
+    the state of each leaf.
+    """
+    leaf = lambda p: J.get(F.col("profile"), p)
+    states = F.array(*[F.when(leaf(p).isNull(), "absent").when(F.is_variant_null(leaf(p)), "null").otherwise("present")
+                       for p in REQUIRED_LEAVES])
+    requests = classified.filter(F.col("profile").isNotNull()).select(
+        "request_id", states.alias("states")).dropDuplicates(["request_id"])
+    cells = requests.select(F.inline(F.arrays_zip(
+        F.array(*map(F.lit, REQUIRED_LEAVES)).alias("path"), F.col("states").alias("state"))).alias("path", "state"))
     g = cells.groupBy("path").agg(
         F.count(F.when(F.col("state") == "present", 1)).alias("present"),
         F.count(F.when(F.col("state") == "null", 1)).alias("null_count"),
@@ -136,13 +141,14 @@ def schema_drift(classified: DataFrame) -> DataFrame:
 
 
 def postcode_profile(classified: DataFrame) -> DataFrame:
-    p = F.col("profile")
-    pc = J.get(p, "location.postcode")
-    kind = J.kind(pc)
-    text = J.as_text(pc)
+    """Per country, how the postcodes of accepted requests are written. Copies count once."""
+    postcode = J.get(F.col("profile"), "location.postcode")
+    requests = classified.filter("accepted").select(
+        "request_id", J.as_text(J.get(F.col("profile"), "location.country")).alias("country"),
+        J.kind(postcode).alias("kind"), J.as_text(postcode).alias("text")).dropDuplicates(["request_id"])
+    kind, text = F.col("kind"), F.col("text")
     digits = (kind == "string") & text.rlike(r"^[0-9]+\z")
-    return classified.filter("accepted").groupBy(
-        J.as_text(J.get(p, "location.country")).alias("country")).agg(
+    return requests.groupBy("country").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(kind == "number", 1)).alias("numbers"),
         F.count(F.when(digits, 1)).alias("digit_strings"),

@@ -108,15 +108,15 @@ def retry_outcomes(spark, base):
 
 
 def missing_field_report(spark, base):
-    return R.missing_fields(classified_requests(spark, base))
+    return R.missing_fields(landed_requests(spark, base))
 
 
 def schema_drift_report(spark, base):
-    return R.schema_drift(classified_requests(spark, base))
+    return R.schema_drift(landed_requests(spark, base))
 
 
 def postcode_type_profile(spark, base):
-    return R.postcode_profile(classified_requests(spark, base))
+    return R.postcode_profile(landed_requests(spark, base))
 
 
 def producer_throughput_per_window(spark, base):
