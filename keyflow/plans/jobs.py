@@ -35,6 +35,7 @@ from keyflow.streaming.ingest import (
     start_consumer,
     start_producer,
 )
+from keyflow.streaming.state import state_report
 
 NAMESPACE = "spark_streams"
 RESPONSES_FILE = "api_responses.parquet"
@@ -261,6 +262,15 @@ def streaming_reject_rate(spark: SparkSession, base: str) -> DataFrame:
     return monitors.reject_rates(monitors.read_updates(spark, f"{root}/out", ["hour"]))
 
 
+def streaming_state_report(spark: SparkSession, base: str) -> DataFrame:
+    """What the running minute counts of the topic have to remember: positions seen, and windows."""
+    configure(spark)
+    root = job_dir(spark, "minute_counts")
+    run_until_done(monitors.start_minute_counts(
+        stream_topic(spark, base, TOPIC_FILE), f"{root}/out", StreamSettings(f"{root}/checkpoint")))
+    return state_report(spark, f"{root}/checkpoint")
+
+
 def stream_events(spark: SparkSession, base: str, glob: str | None = EVENTS_FILE,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(OBJECT_EVENT)

@@ -16,8 +16,11 @@ from keyflow.schemas import API_RESPONSE, OBJECT_EVENT, USER_TABLE
 from keyflow.session import job_dir
 from keyflow.sources import tables as T
 from keyflow.sources.http import fetch_profiles
+from keyflow.sources.topic import stream_topic
+from keyflow.streaming import monitors
 from keyflow.streaming.forwarding import read_deliveries, start_forwarder
 from keyflow.streaming.ingest import StreamSettings, consume_batch, run_until_done
+from keyflow.streaming.state import state_report
 
 NOON = datetime(2024, 3, 1, 12)
 
@@ -123,3 +126,35 @@ def shuffled_columns(df):
 def test_landed_copies_are_removed_without_their_payload(spark, sf_small, query):
     removals = shuffled_columns(getattr(batch, query)(spark, sf_small))
     assert removals and not any("first(body" in x or "first(value" in x or "first(doc" in x for x in removals)
+
+
+def test_the_state_of_a_stream_is_counted_also_after_a_restart(spark):
+    root = job_dir(spark, "state")
+    for first, seconds in ((0, 0), (3, 300)):  # the second run brings a copy, two new positions and a new minute
+        rows = [envelope(first + i, b"x", seconds) for i in range(3 if not first else 2)] + [envelope(0, b"x", 0)]
+        topic(spark, rows).write.mode("append").parquet(f"{root}/topic")
+        run_until_done(monitors.start_minute_counts(
+            stream_topic(spark, f"{root}/topic"), f"{root}/out", StreamSettings(f"{root}/checkpoint")))
+        found = {r.operator: r for r in state_report(spark, f"{root}/checkpoint").collect()}
+        assert found["dedupe"]["keys"] == (5 if first else 3)
+        assert found["stateStoreSave"]["keys"] == (2 if first else 1)
+        assert all(r.bytes > 0 and r.largest_partition_keys <= r["keys"] for r in found.values())
+    counts = {r.messages for r in monitors.read_updates(spark, f"{root}/out", ["window_start"]).collect()}
+    assert counts == {3, 2}
+
+
+def test_hourly_rejects_by_reason(spark):
+    rows = [envelope(0, wire(UID)), envelope(1, None), envelope(2, b"broken"), envelope(2, b"broken"), envelope(3, b"broken", 3600)]
+    base = job_dir(spark, "rejects")
+    topic(spark, rows).write.parquet(f"{base}/{jobs.TOPIC_FILE}")
+    found = {(r.hour.hour, r.reject_reason): (r.rejects, r.messages, round(r.rate, 3)) for r in jobs.streaming_reject_rate(spark, base).collect()}
+    assert found == {(0, "null_value"): (1, 3, 0.333), (0, "corrupt_json"): (1, 3, 0.333), (1, "corrupt_json"): (1, 1, 1.0)}
+    assert sorted(r.offset for r in jobs.topic_read(spark, base).collect()) == [0, 1, 2, 3]
+
+
+def test_file_arrivals_are_streamed_once(spark):
+    base = job_dir(spark, "arrivals")
+    rows = [notification(1, "a"), notification(2, "a"), notification(3, "b%20c"), (4, NOON, "{"), (5, NOON, None)]
+    spark.createDataFrame(rows, OBJECT_EVENT).write.parquet(f"{base}/{jobs.EVENTS_FILE}")
+    found = {r.relative_path: r.first_event_id for r in jobs.stream_file_arrivals(spark, base).collect()}
+    assert found == {"a": 1, "b c": 3}
