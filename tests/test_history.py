@@ -60,3 +60,8 @@ def test_hot_id_over_many_hours(spark):
 
 def test_topic_messages(spark, sf_small):
     check(spark, batch.accepted_topic(spark, sf_small))
+
+
+def test_changes_of_large_topics_are_not_broadcast(spark, sf_small):
+    changes = batch.field_change_log(spark, sf_small)
+    assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
