@@ -65,3 +65,8 @@ def test_topic_messages(spark, sf_small):
 def test_changes_of_large_topics_are_not_broadcast(spark, sf_small):
     changes = batch.field_change_log(spark, sf_small)
     assert "Broadcast" not in changes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_history_of_large_topics_is_not_broadcast(spark, sf_small):
+    history = batch.user_change_history(spark, sf_small)
+    assert "Broadcast" not in history._jdf.queryExecution().executedPlan().toString()
