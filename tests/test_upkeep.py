@@ -46,6 +46,12 @@ def test_erased_people_leave_table_topic_and_rejects(spark, monkeypatch):
     assert T.scan_rejects(spark, targets[-1].consumer_rejects).count() == 1
 
 
+def test_erasing_many_people_broadcasts_nothing(spark):
+    named = upkeep.messages_naming(topic(spark, [envelope(0, wire(A))]), spark.createDataFrame([(A,)], "id string"))
+    assert "Broadcast" not in named._jdf.queryExecution().executedPlan().toString()
+    assert [(r.offset, r.id) for r in named.collect()] == [(0, A)]
+
+
 def test_mended_messages_never_replace_newer_ones(spark):
     base = landed(spark, [
         envelope(0, wire(f" {A.upper()}\n"), seconds=5), envelope(1, wire(A), seconds=1),
