@@ -113,6 +113,16 @@ FETCH_SCHEMA = ("source string, seq bigint, attempt int, fetched_at timestamp, "
                 "status int, elapsed_ms int, body string, error string")
 
 
+CALLS_PER_TASK = 20_000
+
+
+def spread_calls(requests: DataFrame) -> DataFrame:
+    """Deal requests out to at least one task per core, and to more when a task
+    would get over ``CALLS_PER_TASK`` of them."""
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(max(cores, -(-requests.count() // CALLS_PER_TASK)))
+
+
 def fetch_profiles(
     requests: DataFrame,
     url: str,
@@ -127,7 +137,7 @@ def fetch_profiles(
     response came, ``error`` set for transport failures and error statuses.
     At most ``retries`` more attempts follow the first, while ``retry`` holds
     for the status or no response comes. A column ``request_id`` is passed on.
-    Spread ``requests`` over as many partitions as parallel calls wanted.
+    Spread ``requests`` over as many partitions as parallel calls wanted (``spread_calls``).
     """
     transport = transport or urllib_transport()
     passed_on = [c for c in requests.columns if c == "request_id"]

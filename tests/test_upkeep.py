@@ -11,6 +11,7 @@ from keyflow.operators.users import typed_users
 from keyflow.plans import batch, jobs, upkeep
 from keyflow.schemas import API_RESPONSE, STORED_FIELDS, USER_TABLE
 from keyflow.session import job_dir
+from keyflow.sources import http
 from keyflow.sources import tables as T
 
 A, B, C, D = ids(4)
@@ -100,6 +101,12 @@ def test_profiles_are_fetched_until_the_first_success(spark):
     assert [r.first_name for r in upkeep.publish_live_profiles(spark, base).collect()] == ["Ada"]
 
 
+def test_many_calls_are_spread_over_more_tasks_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(http, "CALLS_PER_TASK", 10)
+    assert http.spread_calls(spark.range(995)).rdd.getNumPartitions() == 100
+    assert http.spread_calls(spark.range(5)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_table_compacted_in_service_keeps_the_newest_versions(spark):
     folder = job_dir(spark, "landed")
     base = landed(spark, [], [user(D, email="d")])
