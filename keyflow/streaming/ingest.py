@@ -132,7 +132,13 @@ def produce_batch(
     rejected ones is greater than ``most_rejected``; the rejects are written all the same.
     """
     counts = Observation()
-    classified = P.classify(responses).observe(
+    classified = P.classify(responses)
+    # Kept are the messages and the bodies of rejects: parsed bodies take several times the room.
+    message = P.wire_message(F.col("profile"), F.col("source"), F.col("seq"))
+    classified = classified.select(
+        "request_id", "source", "seq", "fetched_at", "accepted", "reject_reason",
+        F.when(~F.col("accepted"), F.col("body")).alias("body"),
+        F.when(F.col("accepted"), message).alias("value")).observe(
         counts, F.count(F.lit(1)).alias("responses"), F.count_if(~F.col("accepted")).alias("rejected")).persist()
     try:
         accepted = classified.filter("accepted")
@@ -147,7 +153,7 @@ def produce_batch(
         msgs = accepted.select(
             "request_id",
             stable_id(F.col("source"), F.col("seq")).alias("id"),
-            P.wire_message(F.col("profile"), F.col("source"), F.col("seq")).alias("value"),
+            "value",
             F.col("fetched_at").alias("timestamp"),
         )
         envelopes = assign_positions(P.distinct_requests(msgs), partitions)

@@ -201,3 +201,14 @@ def test_imported_people_join_users_or_each_other(spark):
     spark.createDataFrame(people, USER_TABLE).write.parquet(f"{base}/imported_users.parquet")
     got = {r.id: (r.first_name, r.imported_ids) for r in upkeep.merge_imported_users(spark, base).collect()}
     assert got == {B: ("Zoë", [h]), C: ("Al", [C.upper()]), e: ("New", [e, f.upper()]), g: (None, [g]), i: (None, [i])}
+
+
+def test_a_producer_keeps_messages_instead_of_parsed_bodies(spark):
+    paths = jobs.new_target(spark, "kept")
+    jobs.ensure_target(spark, paths)
+    rows = spark.createDataFrame([response(0, "x")], API_RESPONSE)
+    kept = []
+    produce_batch(rows, "kept", paths.topic, paths.producer_rejects, publish=lambda df, _: kept.append(
+        df._jdf.queryExecution().withCachedData().toString()))
+    columns = kept[0].partition("InMemoryRelation [")[2].partition("]")[0]
+    assert "value#" in columns and "doc#" not in columns and "profile#" not in columns
