@@ -185,6 +185,15 @@ def start_producer(
 
 # ---- consumer --------------------------------------------------------------
 
+def spread_messages(envelopes: DataFrame) -> DataFrame:
+    """Deal messages out to all tasks by their position, before they are decoded.
+
+    Decoding takes most of a batch's time, and a file is read by as many tasks as it
+    has row groups, which is one for most files.
+    """
+    return envelopes.repartition("partition", "offset")
+
+
 def consume_batch(
     envelopes: DataFrame,
     table: str,
@@ -204,7 +213,7 @@ def consume_batch(
     """
     label = label or T.once_label()
     added = T.added_fields(envelopes.sparkSession, table)
-    decoded = M.decode(envelopes, STORED_FIELDS + added).persist()
+    decoded = M.decode(spread_messages(envelopes), STORED_FIELDS + added).persist()
     try:
         T.write_rejects(M.quarantine(decoded), rejects_table, label)
         accepted = M.accepted(decoded)

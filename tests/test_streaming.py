@@ -17,7 +17,7 @@ from keyflow.session import job_dir
 from keyflow.sources import tables as T
 from keyflow.sources.http import fetch_profiles
 from keyflow.sources.topic import stream_topic
-from keyflow.streaming import monitors
+from keyflow.streaming import ingest, monitors
 from keyflow.streaming.forwarding import read_deliveries, start_forwarder
 from keyflow.streaming.ingest import StreamSettings, consume_batch, run_until_done
 from keyflow.streaming.state import state_report
@@ -41,6 +41,28 @@ def test_streams_and_batches_that_share_a_table_keep_each_others_rows(spark):
     assert T.scan_rejects(spark, paths.consumer_rejects).count() == 2
 
 
+def tasks_with_rows(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+@pytest.fixture
+def small_partitions(spark):
+    """Keep the few rows of a test in as many partitions as large inputs would have."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_messages_of_one_file_are_decoded_by_several_tasks(spark, monkeypatch, small_partitions):
+    paths, seen, decode = jobs.new_target(spark), [], ingest.M.decode
+    jobs.ensure_target(spark, paths)
+    folder = f"{paths.root}/landed"
+    topic(spark, [envelope(i, wire(who)) for i, who in enumerate(ids(50))]).coalesce(1).write.parquet(folder)
+    monkeypatch.setattr(ingest.M, "decode", lambda df, *fields: seen.append(df) or decode(df, *fields))
+    consume_batch(spark.read.parquet(folder), paths.table, paths.consumer_rejects)
+    assert tasks_with_rows(seen[0]) > 1
+
+
 def response(request_id, first):
     return (request_id, "api", 7, request_id, NOON, 200, 5, body([with_change("name.first", first)]), None)
 
