@@ -132,7 +132,9 @@ def produce_batch(
     rejected ones is greater than ``most_rejected``; the rejects are written all the same.
     """
     counts = Observation()
-    classified = P.classify(responses)
+    # Dealt out before they are parsed: a file is read by as many tasks as it has row groups,
+    # often one. Copies of a request meet here as well.
+    classified = P.classify(responses.repartition("request_id"))
     # Kept are the messages and the bodies of rejects: parsed bodies take several times the room.
     message = P.wire_message(F.col("profile"), F.col("source"), F.col("seq"))
     classified = classified.select(

@@ -67,6 +67,16 @@ def response(request_id, first):
     return (request_id, "api", 7, request_id, NOON, 200, 5, body([with_change("name.first", first)]), None)
 
 
+def test_responses_of_one_file_are_parsed_by_several_tasks(spark, monkeypatch, small_partitions):
+    paths, seen, classify = jobs.new_target(spark), [], ingest.P.classify
+    jobs.ensure_target(spark, paths)
+    folder = f"{paths.root}/landed"
+    spark.createDataFrame([response(i, "name") for i in range(50)], API_RESPONSE).coalesce(1).write.parquet(folder)
+    monkeypatch.setattr(ingest.P, "classify", lambda df: seen.append(df) or classify(df))
+    ingest.produce_batch(spark.read.parquet(folder), "batch-1", paths.topic, paths.producer_rejects)
+    assert tasks_with_rows(seen[0]) > 1
+
+
 @pytest.mark.parametrize("order", [(1, 2), (2, 1)])
 def test_of_answers_fetched_together_the_greater_request_wins(spark, order):
     paths = jobs.new_target(spark)
