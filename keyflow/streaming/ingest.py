@@ -271,7 +271,7 @@ def start_sync(envelopes: DataFrame, write: WriteRows, settings: StreamSettings)
     batch writes the latest version of the ids that it names, so a late message
     writes the newer row again instead of replacing it.
     """
-    latest = M.accepted(M.decode(envelopes)).groupBy("id").agg(
+    latest = M.accepted(M.decode(spread_messages(envelopes))).groupBy("id").agg(
         F.max(F.struct(*VERSION_ORDER, *VALUE_FIELDS)).alias("latest"))
 
     def handler(df: DataFrame, batch_id: int, _: str) -> None:
@@ -283,7 +283,7 @@ def start_sync(envelopes: DataFrame, write: WriteRows, settings: StreamSettings)
 def start_rejects(envelopes: DataFrame, rejects_table: str, settings: StreamSettings) -> StreamingQuery:
     """Set aside the messages of a topic that can't be stored, and nothing else."""
     def handler(df: DataFrame, _: int, label: str) -> None:
-        T.write_rejects(M.quarantine(M.decode(df)), rejects_table, label)
+        T.write_rejects(M.quarantine(M.decode(spread_messages(df))), rejects_table, label)
 
     return start_batches(envelopes, handler, settings)
 

@@ -63,6 +63,16 @@ def test_messages_of_one_file_are_decoded_by_several_tasks(spark, monkeypatch, s
     assert tasks_with_rows(seen[0]) > 1
 
 
+def test_a_synced_topic_of_one_file_is_decoded_by_several_tasks(spark, monkeypatch):
+    root, seen, decode = job_dir(spark, "synced"), [], ingest.M.decode
+    topic(spark, [envelope(i, wire(who)) for i, who in enumerate(ids(50))]).coalesce(1).write.parquet(f"{root}/landed")
+    monkeypatch.setattr(ingest.M, "decode", lambda df, *fields: decode(df.withColumn("key", F.encode(
+        F.spark_partition_id().cast("string"), "UTF-8")), *fields).withColumn("picture", F.decode("key", "UTF-8")))
+    run_until_done(ingest.start_sync(stream_topic(spark, f"{root}/landed"), lambda rows, _: seen.extend(
+        r.picture for r in rows.collect()), StreamSettings(f"{root}/checkpoint")))
+    assert len(seen) == 50 and len(set(seen)) > 1
+
+
 def response(request_id, first):
     return (request_id, "api", 7, request_id, NOON, 200, 5, body([with_change("name.first", first)]), None)
 
