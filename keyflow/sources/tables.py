@@ -141,9 +141,12 @@ def write_versions(rows: DataFrame, name: str, label: str) -> None:
         _insert(rows.select(*cols), name, columns, label)
 
 
-def write_rejects(rejects: DataFrame, name: str, label: str) -> None:
-    """Write rejects under ``label``, if there are any. A repeated batch has the same ones."""
-    if not rejects.isEmpty():
+def write_rejects(rejects: DataFrame, name: str, label: str, some: bool = False) -> None:
+    """Write rejects under ``label``, if there are any. A repeated batch has the same ones.
+
+    A caller who knows that there are ``some`` saves the job that looks for one.
+    """
+    if some or not rejects.isEmpty():
         _insert(rejects, name, ["stage", "source_position", "reject_reason", "raw"], label)
 
 

@@ -26,6 +26,7 @@ from keyflow.operators import responses as P
 from keyflow.operators.users import VERSION_ORDER
 from keyflow.operators.ordered import latest_per_key
 from keyflow.schemas import STORED_FIELDS, VALUE_FIELDS
+from keyflow.session import read_small_file
 from keyflow.sources import tables as T
 from keyflow.sources.topic import assign_positions, read_topic_commits, write_topic_batch
 
@@ -51,7 +52,7 @@ class StreamSettings:
 
 def query_id(spark: SparkSession, checkpoint: str) -> str:
     """The id under which a checkpoint's query runs, the same after every restart."""
-    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    return json.loads(read_small_file(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
 
 
 @contextmanager
@@ -147,7 +148,7 @@ def produce_batch(
         low, high = accepted.agg(F.min("request_id"), F.max("request_id")).first()
         seen = counts.get
         if seen["rejected"]:
-            T.write_rejects(P.rejects(classified, "produce"), rejects_table, label)
+            T.write_rejects(P.rejects(classified, "produce"), rejects_table, label, some=True)
         if seen["rejected"] > most_rejected * seen["responses"]:
             raise RunHeld(f"{seen['rejected']} of {seen['responses']} responses are unusable")
         if not publish and low is not None:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 from test_messages_and_tables import UID, envelope, topic, wire
 from test_responses import body, with_change
 
@@ -16,6 +17,7 @@ from keyflow.schemas import API_RESPONSE, OBJECT_EVENT, USER_TABLE
 from keyflow.session import job_dir
 from keyflow.sources import tables as T
 from keyflow.sources.http import fetch_profiles
+from keyflow.sources.responses import stream_responses
 from keyflow.sources.topic import stream_topic
 from keyflow.streaming import ingest, monitors
 from keyflow.streaming.forwarding import read_deliveries, start_forwarder
@@ -87,6 +89,21 @@ def test_responses_of_one_file_are_parsed_by_several_tasks(spark, monkeypatch, s
     assert tasks_with_rows(seen[0]) > 1
 
 
+def test_a_batch_is_labelled_and_its_rejects_are_written_without_looking_for_them(spark, monkeypatch):
+    paths, looked = jobs.new_target(spark), []
+    jobs.ensure_target(spark, paths)
+    folder = f"{paths.root}/landed"
+    rows = [response(1, "name"), (2, "api", 8, 1, NOON, 200, 5, "broken", None)]
+    spark.createDataFrame(rows, API_RESPONSE).write.parquet(folder)
+    is_empty = DataFrame.isEmpty
+    monkeypatch.setattr(DataFrame, "isEmpty", lambda df: looked.append(df) or is_empty(df))
+    monkeypatch.setattr(type(spark.read), "text", lambda *_: looked.append("text"))
+    run_until_done(ingest.start_producer(stream_responses(spark, folder), paths.topic, paths.producer_rejects,
+                                         StreamSettings(f"{paths.root}/checkpoint")))
+    assert not looked
+    assert [r.reject_reason for r in T.scan_rejects(spark, paths.producer_rejects).collect()] == ["not_json"]
+
+
 @pytest.mark.parametrize("order", [(1, 2), (2, 1)])
 def test_of_answers_fetched_together_the_greater_request_wins(spark, order):
     paths = jobs.new_target(spark)
