@@ -134,8 +134,9 @@ def produce_batch(
     """
     counts = Observation()
     # Dealt out before they are parsed: a file is read by as many tasks as it has row groups,
-    # often one. Copies of a request meet here as well.
-    classified = P.classify(responses.repartition("request_id"))
+    # often one. Unlike a repartition, a rebalance also splits partitions that are too large, so
+    # what a task reads is bounded however few shuffle partitions are set.
+    classified = P.classify(responses.hint("rebalance", "request_id"))
     # Kept are the messages and the bodies of rejects: parsed bodies take several times the room.
     message = P.wire_message(F.col("profile"), F.col("source"), F.col("seq"))
     classified = classified.select(

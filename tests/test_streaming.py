@@ -18,7 +18,7 @@ from keyflow.session import job_dir
 from keyflow.sources import tables as T
 from keyflow.sources.http import fetch_profiles
 from keyflow.sources.responses import stream_responses
-from keyflow.sources.topic import stream_topic
+from keyflow.sources.topic import read_topic, stream_topic
 from keyflow.streaming import ingest, monitors
 from keyflow.streaming.forwarding import read_deliveries, start_forwarder
 from keyflow.streaming.ingest import StreamSettings, consume_batch, run_until_done
@@ -89,6 +89,28 @@ def test_responses_of_one_file_are_parsed_by_several_tasks(spark, monkeypatch, s
     assert tasks_with_rows(seen[0]) > 1
 
 
+def test_few_shuffle_partitions_do_not_make_tasks_of_the_producer_larger(spark, monkeypatch):
+    paths, seen, classify = jobs.new_target(spark), [], ingest.P.classify
+    jobs.ensure_target(spark, paths)
+    folder = f"{paths.root}/landed"
+    rows = [response(i, uuid.uuid4().hex) for i in range(400)]
+    spark.createDataFrame(rows + rows[:40], API_RESPONSE).repartition(8).write.parquet(folder)
+    monkeypatch.setattr(ingest.P, "classify", lambda df: seen.append(df) or classify(df))
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "16k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ingest.produce_batch(spark.read.parquet(folder), "batch-1", paths.topic, paths.producer_rejects)
+        rows = seen[0].select("*", F.spark_partition_id().alias("task")).collect()
+        assert len({r.task for r in rows}) > 2
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.offset for r in read_topic(spark, paths.topic).collect()) == list(range(400))
+
+
 def test_a_batch_is_labelled_and_its_rejects_are_written_without_looking_for_them(spark, monkeypatch):
     paths, looked = jobs.new_target(spark), []
     jobs.ensure_target(spark, paths)
