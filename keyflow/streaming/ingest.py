@@ -217,14 +217,18 @@ def consume_batch(
     """
     label = label or T.once_label()
     added = T.added_fields(envelopes.sparkSession, table)
-    decoded = M.decode(spread_messages(envelopes), STORED_FIELDS + added).persist()
+    # Kept are the parsed messages and the bytes of rejects; fields are read from what is written.
+    stored = F.col("reject_reason").isNull()
+    parsed = M.parse(spread_messages(envelopes)).select(
+        *M.POSITION, "timestamp", "id_norm", "reject_reason",
+        F.when(~stored, F.col("value")).alias("value"), F.when(stored, F.col("_doc")).alias("_doc")).persist()
     try:
-        T.write_rejects(M.quarantine(decoded), rejects_table, label)
-        accepted = M.accepted(decoded)
+        T.write_rejects(M.quarantine(parsed), rejects_table, label)
+        accepted = M.accepted(parsed)
         winners = accepted if keep_history else latest_per_key(
             accepted, ["id"], [F.col(c).desc() for c in VERSION_ORDER])
         T.write_versions(
-            winners.select(
+            M.read_fields(winners, VALUE_FIELDS + added).select(
                 *STORED_FIELDS, *added,
                 F.col("timestamp").alias("version_timestamp"),
                 F.col("partition").alias("version_partition"),
@@ -232,11 +236,11 @@ def consume_batch(
             ),
             table, label)
         if reads_path:
-            (decoded.groupBy("topic", "partition", "offset")
+            (parsed.groupBy("topic", "partition", "offset")
              .agg(F.count(F.lit(1)).cast("int").alias("rows"))
              .write.mode("overwrite").parquet(f"{reads_path}/commit={label}"))
     finally:
-        decoded.unpersist()
+        parsed.unpersist()
 
 
 def start_consumer(

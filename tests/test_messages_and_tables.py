@@ -57,6 +57,19 @@ def test_decode_reasons(spark):
     assert {r.offset: r.raw for r in quarantined}[2] == bytearray(b"\xff\xfe{")
 
 
+def test_fields_are_read_only_from_the_messages_that_are_written(spark, monkeypatch):
+    name, rejects = f"keyflow_test.t_{uuid.uuid4().hex}", f"keyflow_test.r_{uuid.uuid4().hex}"
+    T.ensure_user_table(spark, name, job_dir(spark, "table"))
+    T.ensure_rejects_table(spark, rejects, job_dir(spark, "rejects"))
+    read, rows = M.read_fields, []
+    monkeypatch.setattr(M, "read_fields", lambda parsed, fields: rows.append(parsed.count()) or read(parsed, fields))
+    values = [wire(UID, "Old"), wire(UID, "Mid"), wire(UID.upper(), "New"), b"ping"]
+    consume_batch(topic(spark, [envelope(i, v, i) for i, v in enumerate(values)]), name, rejects)
+    assert rows == [1]
+    assert [(r.id, r.first_name) for r in T.scan(spark, name).collect()] == [(UID, "New")]
+    assert [bytes(r.raw) for r in T.scan_rejects(spark, rejects).collect()] == [b"ping"]
+
+
 def test_conform_counts_missing_columns(spark):
     rows = [envelope(0, json.dumps({"id": UID, "email": "e", "extra": 1}).encode())]
     row = M.conform(M.decode(topic(spark, rows))).collect()[0]
